@@ -48,11 +48,12 @@ def lenient_long(c: Column | str) -> Column:
     exponent form, thousands separators or any other text give NULL. Values
     outside the BIGINT range give NULL as well.
     """
-    s = F.trim(_col(c))
-    as_decimal = s.try_cast("decimal(38,10)")
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.try_cast("bigint")).when(
-        s.rlike(_PLAIN_NUMBER), as_decimal.try_cast("bigint")
-    )
+    raw = _col(c)
+    s = F.trim(raw)
+    # Plain integers (almost every cell) take the direct cast; only cells it
+    # rejects are checked against the decimal pattern and truncated.
+    slow = F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("decimal(38,10)").try_cast("bigint"))
+    return F.coalesce(raw.try_cast("bigint"), slow)
 
 
 def lenient_double(c: Column | str) -> Column:

@@ -250,3 +250,42 @@ def population_dong_coverage(spark: SparkSession, folder: str) -> DataFrame:
         L.analysis_mart_quarter,
     )
 
+
+
+# --- whole jobs -------------------------------------------------------------------
+
+
+def _job_root(spark: SparkSession, job: str) -> str:
+    from dongflow.sources.storage import session_work_dir
+
+    return f"{session_work_dir(spark)}/dongflow/{job}"
+
+
+def preprocess_marts(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import jobs
+
+    return jobs.preprocess_marts(spark, folder, _job_root(spark, "preprocess_marts"))
+
+
+def analysis_results(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import jobs
+
+    prep_root = _job_root(spark, "preprocess_marts")
+    jobs.preprocess_marts(spark, folder, prep_root)
+    layers = jobs.stored_layers(spark, prep_root, folder)
+    return jobs.analysis_results(spark, layers, _job_root(spark, "analysis_results"))
+
+
+def evidence_export(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import jobs
+
+    analysis_results(spark, folder)
+    return jobs.evidence_export(
+        spark, _job_root(spark, "analysis_results"), _job_root(spark, "evidence_export")
+    )
+
+
+def staged_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import refresh
+
+    return refresh.staged_refresh(spark, folder, f"{_job_root(spark, 'staged_refresh')}")
