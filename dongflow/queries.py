@@ -289,3 +289,30 @@ def staged_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from dongflow.plans import refresh
 
     return refresh.staged_refresh(spark, folder, f"{_job_root(spark, 'staged_refresh')}")
+
+
+# --- distributions and models ---------------------------------------------------
+
+
+def approx_population_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import statistics
+
+    return statistics.approx_population_quantiles(layers_for(spark, folder).people_by_dong_time)
+
+
+def approx_station_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import statistics
+
+    return statistics.approx_station_heavy_hitters(layers_for(spark, folder).clean_subway)
+
+
+def sales_response_model(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import statistics
+
+    return statistics.sales_response_model(layers_for(spark, folder).analysis_mart_quarter)
+
+
+def dong_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import statistics
+
+    return statistics.dong_profile_clusters(layers_for(spark, folder).analysis_mart_quarter)
