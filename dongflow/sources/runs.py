@@ -19,7 +19,7 @@ _MARKERS = "_completed"
 
 def start_run(spark: SparkSession, job_root: str) -> tuple[str, str]:
     """A new (run_id, run folder) under ``job_root``; ids sort by start time."""
-    run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{storage.new_run_id()}"
+    run_id = f"{time.time_ns():020d}-{storage.new_run_id()}"
     return run_id, f"{job_root.rstrip('/')}/run={run_id}"
 
 

@@ -93,3 +93,26 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        data = bytearray()
+        while True:
+            b = stream.read()
+            if b < 0:
+                break
+            data.append(b)
+        return bytes(data).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly under ``folder`` (empty if it does not exist)."""
+    if not path_exists(spark, folder):
+        return []
+    fs, p, _ = _fs_and_path(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
