@@ -55,9 +55,7 @@ def clean_market_area(market_areas: DataFrame) -> DataFrame:
 def clean_people(living_people: DataFrame, market_area: DataFrame) -> DataFrame:
     """Typed hourly population, only for dongs that have at least one market.
 
-    The market filter is a left semi join, so it never multiplies rows; the
-    market side is a handful of codes and is broadcast when Spark's size check
-    allows it.
+    The market filter is a left semi join, so it never multiplies rows.
     """
     typed = living_people.select(
         strict_compact_date("base_date_id").alias("base_date"),
@@ -65,7 +63,10 @@ def clean_people(living_people: DataFrame, market_area: DataFrame) -> DataFrame:
         F.col("dong_code"),
         lenient_double("total_living_population").alias("living_population"),
     ).where(F.col("base_date").isNotNull() & F.col("dong_code").isNotNull())
-    return typed.join(market_area.select("dong_code"), "dong_code", "left_semi").select(
+    # The market table is a reference table (one row per market and dong), not
+    # a fact feed, so its dong codes are broadcast for the semi join.
+    codes = F.broadcast(market_area.select("dong_code").distinct())
+    return typed.join(codes, "dong_code", "left_semi").select(
         "base_date", "time_slot", "dong_code", "living_population"
     )
 

@@ -29,6 +29,19 @@ METRICS = (
 )
 
 
+def dimension(df: DataFrame) -> DataFrame:
+    """Mark a bridge as the broadcast side of its join.
+
+    Only for the two bridges: the station bridge has at most one row per row
+    of the station master, and the market bridge at most one per row of the
+    market table. Both are reference tables of a city (hundreds to a few
+    thousand rows) whose size does not grow with the fact feeds, so the
+    broadcast stays small at any data volume, while the fact side is never
+    broadcast however small a test input is.
+    """
+    return F.broadcast(df)
+
+
 def market_dong_bridge(market_area: DataFrame) -> DataFrame:
     """Distinct (market_code, market_name, dong_code, dong_name) of the market table."""
     return market_area.select("market_code", "market_name", "dong_code", "dong_name").distinct()
@@ -56,7 +69,7 @@ def station_dong_bridge(mapping: DataFrame) -> DataFrame:
 def people_by_dong_time(people: DataFrame, market_bridge: DataFrame) -> DataFrame:
     """Population summed per day, dong (each bridge spelling) and hour."""
     names = market_bridge.select("dong_code", "dong_name").distinct()
-    joined = people.join(names, "dong_code", "inner")
+    joined = people.join(dimension(names), "dong_code", "inner")
     return joined.groupBy(
         "base_date",
         quarter_from_date("base_date").alias("quarter_code"),
@@ -74,7 +87,7 @@ def subway_by_dong_time(subway: DataFrame, station_bridge: DataFrame) -> DataFra
     """
     alight = subway.where(F.col("boarding_type") == F.lit(ALIGHTING))
     bridge = station_bridge.select("station_name", "line_name", "dong_code", "dong_name")
-    joined = alight.join(bridge, ["station_name", "line_name"], "inner")
+    joined = alight.join(dimension(bridge), ["station_name", "line_name"], "inner")
     return joined.groupBy(
         "transport_date",
         quarter_from_date("transport_date").alias("quarter_code"),
@@ -87,7 +100,7 @@ def subway_by_dong_time(subway: DataFrame, station_bridge: DataFrame) -> DataFra
 def sales_by_dong_time(sales: DataFrame, market_bridge: DataFrame) -> DataFrame:
     """Sales amount and count per quarter, dong and band; each bridge row takes the full amount."""
     bridge = market_bridge.select("market_code", "dong_code", "dong_name")
-    joined = sales.join(bridge, "market_code", "inner")
+    joined = sales.join(dimension(bridge), "market_code", "inner")
     return joined.groupBy("quarter_code", "dong_code", "dong_name", "time_slot").agg(
         F.sum("sales_amount").alias("sales_amount"),
         F.sum("sales_count").alias("sales_count"),

@@ -47,8 +47,10 @@ def service_sales(sales: DataFrame, market_bridge: DataFrame) -> DataFrame:
         .groupBy("market_code", "service_type")
         .agg(F.sum("sales_amount").alias("sales_amount"))
     )
+    from dongflow.plans.marts import dimension
+
     bridge = market_bridge.select("market_code", "dong_code", "dong_name")
-    joined = per_market.join(bridge, "market_code", "inner")
+    joined = per_market.join(dimension(bridge), "market_code", "inner")
     return joined.groupBy("dong_code", "service_type").agg(
         F.max("dong_name").alias("dong_name"), F.sum("sales_amount").alias("sales_amount")
     )
