@@ -57,9 +57,12 @@ def points_in_polygons(
     poly_key: str,
     rings: str = "rings",
     cell_size: float = 0.01,
+    levels: int = 24,
 ) -> DataFrame:
     """Pairs of each point row with every polygon containing it.
 
+    ``cell_size`` is the finest grid cell, in the coordinates' units; coarser
+    levels (up to ``cell_size * 2**(levels - 1)``) take larger polygons.
     Returns the point columns plus all polygon columns except ``rings``. A
     point on a polygon's lower or left edge is inside; on its upper or right
     edge it is outside; points in a hole are outside.
@@ -73,24 +76,41 @@ def points_in_polygons(
         F.array_min(F.transform(flat, lambda p: p["y"])).alias("_miny"),
         F.array_max(F.transform(flat, lambda p: p["y"])).alias("_maxy"),
     )
-    cs = F.lit(float(cell_size))
-    cells = boxed.select(
+    # Multi-resolution grid: level L has cells of cell_size * 2**L. Each polygon
+    # uses the lowest level at which its box spans at most 4 cells per axis, so
+    # it explodes into at most 25 cells whatever the coordinate units; each
+    # point probes its cell at every level.
+    extent = F.greatest(F.col("_maxx") - F.col("_minx"), F.col("_maxy") - F.col("_miny"))
+    level = F.least(
+        F.greatest(
+            F.ceil(F.log2(F.greatest(extent, F.lit(1e-300)) / F.lit(4.0 * cell_size))),
+            F.lit(0),
+        ),
+        F.lit(levels - 1),
+    ).cast("int")
+    with_level = boxed.withColumn("_lvl", level).withColumn(
+        "_cs", F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_lvl"))
+    )
+    cells = with_level.select(
         "*",
         F.explode(
-            F.sequence(F.floor(F.col("_minx") / cs), F.floor(F.col("_maxx") / cs))
+            F.sequence(F.floor(F.col("_minx") / F.col("_cs")), F.floor(F.col("_maxx") / F.col("_cs")))
         ).alias("_cx"),
     ).select(
         "*",
         F.explode(
-            F.sequence(F.floor(F.col("_miny") / cs), F.floor(F.col("_maxy") / cs))
+            F.sequence(F.floor(F.col("_miny") / F.col("_cs")), F.floor(F.col("_maxy") / F.col("_cs")))
         ).alias("_cy"),
+    ).drop("_cs")
+    located = (
+        points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lvl"))
+        .withColumn("_cs", F.lit(float(cell_size)) * F.pow(F.lit(2.0), F.col("_lvl")))
+        .withColumn("_cx", F.floor(F.col(x) / F.col("_cs")))
+        .withColumn("_cy", F.floor(F.col(y) / F.col("_cs")))
+        .drop("_cs")
     )
-    located = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        "*",
-        F.floor(F.col(x) / cs).alias("_cx"),
-        F.floor(F.col(y) / cs).alias("_cy"),
-    )
-    candidates = located.join(cells, ["_cx", "_cy"], "inner").where(
+    candidates = located.join(cells, ["_lvl", "_cx", "_cy"], "inner").where(
         (F.col(x) >= F.col("_minx"))
         & (F.col(x) <= F.col("_maxx"))
         & (F.col(y) >= F.col("_miny"))

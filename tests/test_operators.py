@@ -78,3 +78,14 @@ def test_points_in_polygons_edges_and_holes(spark):
     )
     got = sorted((r.p, r.code) for r in points_in_polygons(pts, shapes, "x", "y", "code", cell_size=3.0).collect())
     assert got == [("corner", "A"), ("in", "A"), ("ring", "H")]
+
+
+def test_points_in_polygons_large_units_stay_bounded(spark):
+    # A made-up 50 km square in metres, probed with the default degree-sized cell.
+    shapes = spark.createDataFrame(
+        [("M", [_square(150000.0, 410000.0, 200000.0, 460000.0)])],
+        "code string, rings array<array<struct<x: double, y: double>>>",
+    )
+    pts = spark.createDataFrame([("in", 160000.0, 420000.0), ("out", 140000.0, 420000.0)], "p string, x double, y double")
+    got = [(r.p, r.code) for r in points_in_polygons(pts, shapes, "x", "y", "code").collect()]
+    assert got == [("in", "M")]
