@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from dongflow.plans import evidence, questions, services
 from dongflow.plans.layers import Layers
 from dongflow.plans.marts import METRICS
+from dongflow.sources.storage import cut_lineage
 
 # Result tables of the analysis job, in the order they are written.
 RESULT_TABLES = (
@@ -32,10 +33,17 @@ RANKING_OF = {m: f"top_{m}" for m in METRICS}
 
 
 class Results:
-    """Lazy result DataFrames over one :class:`Layers` instance."""
+    """Result DataFrames over one :class:`Layers` instance.
 
-    def __init__(self, layers: Layers):
+    With ``materialize`` the quarterly mart and the service mix (both small:
+    one row per quarter, dong and band, or per dong and service) are computed
+    once and checkpointed, so every result built here reads them instead of
+    re-planning the whole preparation in each branch.
+    """
+
+    def __init__(self, layers: Layers, materialize: bool = False):
         self.layers = layers
+        self.materialize = materialize
         self._cache: dict[str, DataFrame] = {}
 
     def _memo(self, key: str, build) -> DataFrame:
@@ -45,7 +53,9 @@ class Results:
 
     @property
     def mart(self) -> DataFrame:
-        return self.layers.analysis_mart_quarter
+        if not self.materialize:
+            return self.layers.analysis_mart_quarter
+        return self._memo("mart", lambda: cut_lineage(self.layers.analysis_mart_quarter))
 
     def ranking(self, metric: str, k: int = 20) -> DataFrame:
         return self._memo(f"rank:{metric}:{k}", lambda: questions.top_metric(self.mart, metric, k))
@@ -63,12 +73,13 @@ class Results:
         return questions.top_dong_time_profile(self.mart, k)
 
     def dong_service_sales_mix(self, k: int = 10) -> DataFrame:
-        return self._memo(
-            f"mix:{k}",
-            lambda: services.dong_service_sales_mix(
+        def build() -> DataFrame:
+            mix = services.dong_service_sales_mix(
                 self.layers.clean_market_sales, self.layers.market_dong_bridge, k
-            ),
-        )
+            )
+            return cut_lineage(mix) if self.materialize else mix
+
+        return self._memo(f"mix:{k}", build)
 
     def top_dong_service_top5(self, k: int = 5) -> DataFrame:
         return services.top_dong_service_top5(

@@ -19,7 +19,7 @@ def layers_for(spark: SparkSession, folder: str) -> Layers:
 
 
 def results_for(spark: SparkSession, folder: str) -> Results:
-    return Results(layers_for(spark, folder))
+    return Results(layers_for(spark, folder), materialize=True)
 
 
 # --- clean layer, bridges, aggregates and marts --------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def session_work_dir(spark: SparkSession) -> str:
@@ -116,3 +116,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     fs, p, _ = _fs_and_path(spark, folder)
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint when the session has a checkpoint folder.
+
+    Meant for small derived tables that several branches of one plan reuse
+    (the quarterly mart, the service mix): they are computed once, survive the
+    loss of executors, and keep the downstream plans short. Without a
+    checkpoint folder the frame is returned unchanged (lazy).
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
