@@ -26,6 +26,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql(c: str, template: str) -> Column:
+    """The SQL expression ``template`` with ``{c}`` bound to column ``c``.
+
+    Building an expression from SQL text takes one call into the JVM, where
+    composing it from many ``functions`` calls takes dozens; the parsers run
+    on every text column of the wide raw feeds, so plans build much faster.
+    """
+    return F.expr(template.replace("{c}", "`" + c.replace("`", "``") + "`"))
+
+
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing blanks (U+0020 only), as SQL TRIM does."""
     return F.trim(_col(c))
@@ -33,6 +43,11 @@ def trim_spaces(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs, NBSP, ...)."""
+    if isinstance(c, str):
+        return _sql(
+            c,
+            r"regexp_replace({c}, '(?U)^[\\s\\x{1c}-\\x{1f}]+|[\\s\\x{1c}-\\x{1f}]+$', '')",
+        )
     return F.regexp_replace(_col(c), _EDGE_WS, "")
 
 
@@ -48,6 +63,13 @@ def lenient_long(c: Column | str) -> Column:
     exponent form, thousands separators or any other text give NULL. Values
     outside the BIGINT range give NULL as well.
     """
+    if isinstance(c, str):
+        return _sql(
+            c,
+            "coalesce(try_cast({c} as bigint), CASE WHEN trim({c}) RLIKE "
+            "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$' "
+            "THEN try_cast(try_cast(trim({c}) as decimal(38,10)) as bigint) END)",
+        )
     raw = _col(c)
     s = F.trim(raw)
     # Plain integers (almost every cell) take the direct cast; only cells it
@@ -62,18 +84,32 @@ def lenient_double(c: Column | str) -> Column:
     Text without a digit (masks such as ``'*'`` or ``'-'``) is rejected before
     the cast, so the common masked cells never reach the number parser.
     """
+    if isinstance(c, str):
+        return _sql(
+            c,
+            r"CASE WHEN {c} RLIKE '[0-9]|(?i)^\\s*[+-]?(nan|inf|infinity)\\s*$' "
+            "THEN try_cast({c} as double) END",
+        )
     s = _col(c)
     return F.when(s.rlike(_MAYBE_NUMBER), s.try_cast("double"))
 
 
 def strict_compact_date(c: Column | str) -> Column:
     """Parse ``yyyyMMdd`` text; other forms and impossible dates give NULL."""
+    if isinstance(c, str):
+        return _sql(c, "CASE WHEN {c} RLIKE '^[0-9]{8}$' THEN try_to_date({c}, 'yyyyMMdd') END")
     s = _col(c)
     return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
 
 
 def iso_date(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text; other forms and impossible dates give NULL."""
+    if isinstance(c, str):
+        return _sql(
+            c,
+            "CASE WHEN {c} RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' "
+            "THEN try_to_date({c}, 'yyyy-MM-dd') END",
+        )
     s = _col(c)
     return F.when(
         s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd")

@@ -34,6 +34,18 @@ def hour_to_band(c: Column | str) -> Column:
     map to no band. The hour is parsed once and looked up in a 24-entry map
     built from :data:`BAND_EDGES`.
     """
+    if isinstance(c, str):
+        entries = ", ".join(
+            f"{hour}, '{label}'"
+            for lo, hi, label in zip(BAND_EDGES[:-1], BAND_EDGES[1:], BANDS)
+            for hour in range(lo, hi)
+        )
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(
+            f"try_element_at(map({entries}), CASE WHEN {name} RLIKE "
+            r"'^\\s*[+-]?[0-9]{1,9}\\s*$' "
+            f"THEN try_cast({name} as int) END)"
+        )
     s = F.col(c) if isinstance(c, str) else c
     # The digit check keeps the cast from failing (and from raising and
     # catching an exception per row) on labels such as '00_06'.
