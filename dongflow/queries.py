@@ -164,8 +164,7 @@ def key_dong_service_mix(spark: SparkSession, folder: str) -> DataFrame:
 # --- evidence rebuilt from results ------------------------------------------------
 
 
-def _read_back_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    r = results_for(spark, folder)
+def _read_back_results(r: Results) -> dict[str, DataFrame]:
     names = [
         "top_subway_inflow",
         "top_living_population",
@@ -180,7 +179,7 @@ def _read_back_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]
 
 
 def labeled_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return labeled_evidence_from(_read_back_results(spark, folder))
+    return labeled_evidence_from(_read_back_results(results_for(spark, folder)))
 
 
 def labeled_winners(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,9 +203,10 @@ def market_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evidence_variant_diff(spark: SparkSession, folder: str) -> DataFrame:
+    # Both variants come from one set of results, so the marts are built once.
     r = results_for(spark, folder)
     return evidence.evidence_variant_diff(
-        r.question_answer_evidence(), labeled_evidence(spark, folder)
+        r.question_answer_evidence(), labeled_evidence_from(_read_back_results(r))
     )
 
 

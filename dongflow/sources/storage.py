@@ -70,18 +70,30 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def read_first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 20) -> bytes:
+def _read_chunk(jvm, stream, size: int) -> bytes:
+    """Up to ``size`` further bytes of an open stream, fetched in one JVM call."""
+    bounded = jvm.org.apache.commons.io.input.BoundedInputStream.builder().setInputStream(
+        stream
+    ).setMaxCount(size).setPropagateClose(False).get()
+    return bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(bounded))
+
+
+def read_first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 20, chunk: int = 1 << 16) -> bytes:
     """The first line of a file, read through Hadoop (for header sniffing)."""
     fs, p, jvm = _fs_and_path(spark, path)
     stream = fs.open(p)
     try:
-        buf = bytearray()
+        buf = b""
         while len(buf) < max_bytes:
-            b = stream.read()
-            if b < 0 or b == 10:
+            part = _read_chunk(jvm, stream, min(chunk, max_bytes - len(buf)))
+            if not part:
                 break
-            buf.append(b)
-        return bytes(buf).rstrip(b"\r")
+            cut = part.find(b"\n")
+            if cut >= 0:
+                buf += part[:cut]
+                break
+            buf += part
+        return buf[:max_bytes].rstrip(b"\r")
     finally:
         stream.close()
 
@@ -96,16 +108,11 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
+    """A small text file (a marker) as UTF-8, read in one JVM call."""
     fs, p, jvm = _fs_and_path(spark, path)
     stream = fs.open(p)
     try:
-        data = bytearray()
-        while True:
-            b = stream.read()
-            if b < 0:
-                break
-            data.append(b)
-        return bytes(data).decode("utf-8")
+        return bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
     finally:
         stream.close()
 
