@@ -230,3 +230,35 @@ def mapping_disagreement_audit(by_reply: DataFrame, by_shape: DataFrame) -> Data
     ).select(
         "station_name", "line_name", "reply_dong_code", "shape_dong_code", status.alias("status")
     )
+
+
+def station_mapping_agreement(by_reply: DataFrame, by_shape: DataFrame) -> DataFrame:
+    """Per line: how often the reply-based and polygon-based dongs of a station agree.
+
+    Both inputs hold at most one row per station and line (bounded by the
+    station master), so the full outer join and the per-line counts stay
+    small at any volume of ridership. ``agreement_rate`` is the share of the
+    line's stations that both methods assign to the same dong.
+    """
+    r = by_reply.select("station_name", "line_name", F.col("dong_code").alias("_reply"))
+    s = by_shape.select("station_name", "line_name", F.col("dong_code").alias("_shape"))
+    both = r.join(s, ["station_name", "line_name"], "full_outer")
+    reply, shape = F.col("_reply"), F.col("_shape")
+    counts = both.groupBy("line_name").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.count_if(reply.isNotNull() & shape.isNotNull() & (reply == shape)).alias("agree"),
+        F.count_if(reply.isNotNull() & shape.isNotNull() & (reply != shape)).alias("differ"),
+        F.count_if(reply.isNotNull() & shape.isNull()).alias("reply_only"),
+        F.count_if(reply.isNull() & shape.isNotNull()).alias("shape_only"),
+        F.count_if(reply.isNull() & shape.isNull()).alias("unassigned"),
+    )
+    return counts.select(
+        "line_name",
+        "stations",
+        "agree",
+        "differ",
+        "reply_only",
+        "shape_only",
+        "unassigned",
+        (F.col("agree") / F.col("stations")).alias("agreement_rate"),
+    )

@@ -102,6 +102,14 @@ def mapping_disagreement_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def station_mapping_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return stations.station_mapping_agreement(
+        stations.station_dong_mapping(f.station_list, f.geocode_replies),
+        stations.station_dong_by_shape(f.station_list, f.dong_shapes),
+    )
+
+
 # --- analyses -------------------------------------------------------------------
 
 

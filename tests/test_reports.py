@@ -79,3 +79,24 @@ def test_duplicate_report_counts(spark):
     raw = spark.read.parquet(f"{folder}/market_areas.parquet")
     assert rep["market_areas"].rows == raw.count()
     assert rep["market_areas"].distinct_rows == raw.distinct().count()
+
+
+def test_station_mapping_agreement_counts_every_case(spark):
+    from dongflow.plans import stations
+
+    # Made-up station assignments covering agreement, disagreement, one-sided
+    # and unassigned stations on two lines.
+    by_reply = spark.createDataFrame(
+        [("A", "L1", "d1"), ("B", "L1", "d2"), ("C", "L1", "d3"), ("E", "L2", "d5"), ("F", "L2", None)],
+        "station_name string, line_name string, dong_code string",
+    )
+    by_shape = spark.createDataFrame(
+        [("A", "L1", "d1"), ("B", "L1", "d9"), ("D", "L1", "d4"), ("E", "L2", "d5"), ("F", "L2", None)],
+        "station_name string, line_name string, dong_code string",
+    )
+    out = {r.line_name: r for r in stations.station_mapping_agreement(by_reply, by_shape).collect()}
+    l1, l2 = out["L1"], out["L2"]
+    assert (l1.stations, l1.agree, l1.differ, l1.reply_only, l1.shape_only, l1.unassigned) == (4, 1, 1, 1, 1, 0)
+    assert l1.agreement_rate == 0.25
+    assert (l2.stations, l2.agree, l2.unassigned) == (2, 1, 1)
+    assert l2.agreement_rate == 0.5
