@@ -46,3 +46,12 @@ def ntile_desc(metric: str, n: int, tie_keys: Sequence[str]) -> Column:
     """NTILE(n) over all rows by ``metric`` descending, NULLs last, ties by keys."""
     w = Window.orderBy(F.col(metric).desc_nulls_last(), *[F.col(k).asc() for k in tie_keys])
     return F.ntile(n).over(w).cast("int")
+
+
+def order_by_labels(df: DataFrame, column: str, labels: Sequence[str], *then: Column) -> DataFrame:
+    """Rows ordered by the position of ``column`` in ``labels``, then by ``then``.
+
+    Values not in ``labels`` and NULLs come after all listed labels.
+    """
+    pos = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(column))
+    return df.orderBy(F.when(pos > 0, pos).asc_nulls_last(), *then)

@@ -85,3 +85,35 @@ def read_headed_csv(
 
 def _python_codec(java_charset: str) -> str:
     return {"MS949": "cp949", "EUC-KR": "euc_kr"}.get(java_charset.upper(), "utf-8")
+
+
+def register_csv_table(
+    spark: SparkSession, name: str, folder: str, schema: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Register a folder of headed CSV files as the catalog table ``name``.
+
+    Columns are taken by position under the declared ``schema`` (DDL) and the
+    header line of every file is skipped, so SQL can scan the delivery by
+    name (``SELECT ... FROM name``). The table is external: dropping or
+    re-registering it never touches the files. Returns a scan of the table.
+    """
+    struct = spark.createDataFrame([], schema).schema
+    options = {k: v for k, v in RAW_CSV_OPTIONS.items() if k != "mode"}
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(
+        name, path=folder, source="csv", schema=struct, enforceSchema="true", encoding=encoding, **options
+    )
+    return spark.table(name)
+
+
+def register_raw_feeds(spark: SparkSession, folders: dict[str, str], encoding: str = "UTF-8") -> dict[str, DataFrame]:
+    """Register each raw feed folder (feed name -> folder) under its feed name and schema."""
+    from dongflow.sources.feeds import FEED_SCHEMAS
+
+    unknown = sorted(set(folders) - set(FEED_SCHEMAS))
+    if unknown:
+        raise ValueError(f"no declared schema for feeds: {', '.join(unknown)}")
+    return {
+        name: register_csv_table(spark, name, folder, FEED_SCHEMAS[name], encoding)
+        for name, folder in folders.items()
+    }

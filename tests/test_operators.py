@@ -89,3 +89,16 @@ def test_points_in_polygons_large_units_stay_bounded(spark):
     pts = spark.createDataFrame([("in", 160000.0, 420000.0), ("out", 140000.0, 420000.0)], "p string, x double, y double")
     got = [(r.p, r.code) for r in points_in_polygons(pts, shapes, "x", "y", "code").collect()]
     assert got == [("in", "M")]
+
+
+def test_order_by_labels_puts_unknown_and_null_last(spark):
+    from pyspark.sql import functions as F
+
+    from dongflow.operators import order_by_labels
+
+    df = spark.createDataFrame(
+        [("b", 1), ("zz", 2), (None, 3), ("a", 4), ("b", 5), ("c", 6)], "t string, n int"
+    )
+    out = order_by_labels(df, "t", ["c", "a", "b"], F.col("n").desc()).collect()
+    assert [(r.t, r.n) for r in out][:4] == [("c", 6), ("a", 4), ("b", 5), ("b", 1)]
+    assert {r.t for r in out[4:]} == {"zz", None}

@@ -26,3 +26,28 @@ def test_text_file_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     storage.write_text_file(spark, f"{folder}/marker", "quarters=20241,20242 é\n")
     assert storage.read_text_file(spark, f"{folder}/marker") == "quarters=20241,20242 é\n"
+
+
+def test_registered_csv_table_reads_by_position_and_skips_headers(spark):
+    from dongflow.sources.csv_feeds import register_csv_table, register_raw_feeds
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Two made-up deliveries; the second names its columns differently, which
+    # a positional table ignores.
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as f:
+        f.write('id,name\n1,"x, y"\n2,\n')
+    with open(f"{folder}/b.csv", "w", encoding="utf-8") as f:
+        f.write("code,label\n3, padded \n")
+    register_csv_table(spark, "raw_pairs", folder, "id string, name string")
+    rows = sorted(tuple(r) for r in spark.sql("SELECT id, name FROM raw_pairs").collect())
+    assert rows == [("1", "x, y"), ("2", None), ("3", " padded ")]
+    # Registering again replaces the definition and leaves the files alone.
+    register_csv_table(spark, "raw_pairs", folder, "id string, name string")
+    assert spark.table("raw_pairs").count() == 3
+
+    stations = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{stations}/s.csv", "w", encoding="utf-8") as f:
+        f.write("id,station,line,lat,lon\n0150,Seoul Station,Line 1,37.55,126.97\n")
+    tables = register_raw_feeds(spark, {"station_list": stations})
+    assert tables["station_list"].columns == ["station_id", "station_name", "line_name", "latitude", "longitude"]
+    assert spark.table("station_list").first().station_id == "0150"
