@@ -7,7 +7,7 @@ before the unpivots so the reshape only touches rows that are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dongflow.functions import (
@@ -71,13 +71,22 @@ def clean_people(living_people: DataFrame, market_area: DataFrame) -> DataFrame:
     )
 
 
-def clean_subway(subway_riders: DataFrame) -> DataFrame:
-    """Alightings in long form: 20 slot rows per kept raw line, NULL counts kept."""
-    kept = subway_riders.where(
+def alighting_lines(subway_riders: DataFrame) -> DataFrame:
+    """Raw subway lines that the clean layer keeps: dated, named alightings."""
+    return subway_riders.where(
         iso_date("transport_date").isNotNull()
         & trim_spaces("station_name").isNotNull()
         & (trim_spaces("boarding_type") == F.lit(ALIGHTING))
     )
+
+
+def subway_slot_cells() -> list[tuple[str, Column]]:
+    """(slot label, parsed count) for the 20 hour columns of a raw subway line."""
+    return [(slot, lenient_long(col)) for slot, col in SUBWAY_SLOTS]
+
+
+def clean_subway(subway_riders: DataFrame) -> DataFrame:
+    """Alightings in long form: 20 slot rows per kept raw line, NULL counts kept."""
     keep = [
         iso_date("transport_date").alias("transport_date"),
         trim_spaces("line_name").alias("line_name"),
@@ -85,8 +94,7 @@ def clean_subway(subway_riders: DataFrame) -> DataFrame:
         trim_spaces("boarding_type").alias("boarding_type"),
         trim_spaces("passenger_type").alias("passenger_type"),
     ]
-    cells = [(slot, lenient_long(col)) for slot, col in SUBWAY_SLOTS]
-    return unpivot_columns(kept, keep, cells, "time_slot", "passenger_count")
+    return unpivot_columns(alighting_lines(subway_riders), keep, subway_slot_cells(), "time_slot", "passenger_count")
 
 
 def clean_station_master(station_list: DataFrame) -> DataFrame:

@@ -108,10 +108,13 @@ class Layers:
 
     @cached_property
     def subway_by_dong_time(self) -> DataFrame:
-        return self._get(
-            "subway_by_dong_time",
-            lambda: marts.subway_by_dong_time(self.clean_subway, self.station_dong_bridge),
-        )
+        def build() -> DataFrame:
+            if "clean_subway" in self._overrides:
+                return marts.subway_by_dong_time(self.clean_subway, self.station_dong_bridge)
+            # From the raw feed, aggregate wide lines before unpivoting.
+            return marts.subway_by_dong_time_from_raw(self.feeds.subway_riders, self.station_dong_bridge)
+
+        return self._get("subway_by_dong_time", build)
 
     @cached_property
     def sales_by_dong_time(self) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dongflow.functions import hour_to_band, quarter_from_date, safe_divide, trim_spaces
+from dongflow.functions import hour_to_band, iso_date, quarter_from_date, safe_divide, trim_spaces
+from dongflow.plans import clean
 from dongflow.plans.clean import ALIGHTING
-from dongflow.operators import zscore
+from dongflow.operators import unpivot_columns, zscore
 
 # Grain of the quarterly mart.
 MART_KEYS = ("quarter_code", "dong_code", "dong_name", "time_slot")
@@ -97,6 +98,39 @@ def subway_by_dong_time(subway: DataFrame, station_bridge: DataFrame) -> DataFra
     ).agg(F.sum("passenger_count").alias("subway_inflow"))
 
 
+def subway_by_dong_time_from_raw(subway_riders: DataFrame, station_bridge: DataFrame) -> DataFrame:
+    """:func:`subway_by_dong_time` of the clean subway table, computed from raw lines.
+
+    The bridge join and the sums run on wide lines (20 slot columns each), so
+    every raw line is probed and aggregated once instead of once per slot;
+    only the per (day, dong) sums are unpivoted. Same rows and types as the
+    long-form path: every group carries all 20 slots, a slot whose counts are
+    all NULL sums to NULL.
+    """
+    cells = clean.subway_slot_cells()
+    lines = clean.alighting_lines(subway_riders).select(
+        iso_date("transport_date").alias("transport_date"),
+        trim_spaces("line_name").alias("line_name"),
+        trim_spaces("station_name").alias("station_name"),
+        *[value.alias(f"_slot{i}") for i, (_, value) in enumerate(cells)],
+    )
+    bridge = station_bridge.select("station_name", "line_name", "dong_code", "dong_name")
+    joined = lines.join(dimension(bridge), ["station_name", "line_name"], "inner")
+    sums = joined.groupBy(
+        "transport_date",
+        quarter_from_date("transport_date").alias("quarter_code"),
+        "dong_code",
+        "dong_name",
+    ).agg(*[F.sum(f"_slot{i}").alias(f"_slot{i}") for i in range(len(cells))])
+    return unpivot_columns(
+        sums,
+        ["transport_date", "quarter_code", "dong_code", "dong_name"],
+        [(label, F.col(f"_slot{i}")) for i, (label, _) in enumerate(cells)],
+        "time_slot",
+        "subway_inflow",
+    )
+
+
 def sales_by_dong_time(sales: DataFrame, market_bridge: DataFrame) -> DataFrame:
     """Sales amount and count per quarter, dong and band; each bridge row takes the full amount."""
     bridge = market_bridge.select("market_code", "dong_code", "dong_name")

@@ -102,3 +102,45 @@ def test_order_by_labels_puts_unknown_and_null_last(spark):
     out = order_by_labels(df, "t", ["c", "a", "b"], F.col("n").desc()).collect()
     assert [(r.t, r.n) for r in out][:4] == [("c", 6), ("a", 4), ("b", 5), ("b", 1)]
     assert {r.t for r in out[4:]} == {"zz", None}
+
+
+def test_subway_aggregate_from_wide_lines_equals_long_form(spark):
+    from compare import normalise
+    from dongflow.plans import clean, marts
+    from dongflow.plans.clean import SUBWAY_SLOTS
+    from dongflow.sources.feeds import FEED_SCHEMAS
+
+    schema = spark.createDataFrame([], FEED_SCHEMAS["subway_riders"]).schema
+    names = [f.name for f in schema.fields]
+
+    def line(row_no, date, station, line_name, boarding, counts):
+        base = {
+            "row_no": row_no, "transport_date": date, "line_name": line_name, "station_no": "1",
+            "station_name": station, "boarding_type": boarding, "passenger_type": "일반",
+        }
+        base.update({col: v for (_, col), v in zip(SUBWAY_SLOTS, counts)})
+        return tuple(base.get(n) for n in names)
+
+    # Made-up ridership lines: NULL and unparsable cells, padded names, a
+    # boarding line, an undated line and a station with no dong.
+    full = [str(i) for i in range(20)]
+    holes = [None, "x", " 7 ", "1.9"] + ["3"] * 16
+    rows = [
+        line("1", "2025-01-02", "A", "L1", "하차", full),
+        line("2", "2025-01-02", " A ", "L1", "하차", holes),
+        line("3", "2025-01-02", "A", "L1", "승차", full),
+        line("4", "2025-04-01", "B", "L2", "하차", [None] * 20),
+        line("5", "bad", "A", "L1", "하차", full),
+        line("6", "2025-01-02", "Z", "L9", "하차", full),
+        line("7", "2025-01-02", "C", "L1", "하차", full),
+    ]
+    raw = spark.createDataFrame(rows, schema)
+    bridge = spark.createDataFrame(
+        [("A", "L1", "d1", "One", "reply"), ("B", "L2", "d2", "Two", "reply"), ("C", "L1", "d1", "One", "reply")],
+        "station_name string, line_name string, dong_code string, dong_name string, source string",
+    )
+    long_form = marts.subway_by_dong_time(clean.clean_subway(raw), bridge)
+    wide = marts.subway_by_dong_time_from_raw(raw, bridge)
+    assert wide.schema == long_form.schema
+    assert normalise(wide.collect()) == normalise(long_form.collect())
+    assert wide.count() == 40
