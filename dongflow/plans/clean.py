@@ -113,16 +113,26 @@ def clean_station_master(station_list: DataFrame) -> DataFrame:
     return first_by_order(typed, ["station_name", "line_name"], order, ["latitude", "longitude"])
 
 
-def clean_market_sales(market_sales: DataFrame) -> DataFrame:
-    """Quarterly sales in long form: six band rows per raw row, amount and count."""
-    kept = market_sales.where(
+def sales_lines(market_sales: DataFrame) -> DataFrame:
+    """Raw sales rows that the clean layer keeps: those with a quarter and a market."""
+    return market_sales.where(
         F.col("quarter_code_raw").isNotNull() & F.col("market_code").isNotNull()
     )
+
+
+def sales_band_cells() -> list[tuple[str, Column, Column]]:
+    """(band label, parsed amount, parsed count) for the six bands of a raw sales row."""
+    return [(b, lenient_long(a), lenient_long(c)) for b, a, c in SALES_BAND_COLUMNS]
+
+
+def clean_market_sales(market_sales: DataFrame) -> DataFrame:
+    """Quarterly sales in long form: six band rows per raw row, amount and count."""
     keep = [
         quarter_from_code("quarter_code_raw").alias("quarter_code"),
         F.col("market_code"),
         trim_spaces("market_name").alias("market_name"),
         trim_spaces("service_type").alias("service_type"),
     ]
-    cells = [(b, lenient_long(a), lenient_long(c)) for b, a, c in SALES_BAND_COLUMNS]
-    return unpivot_pairs(kept, keep, cells, "time_slot", "sales_amount", "sales_count")
+    return unpivot_pairs(
+        sales_lines(market_sales), keep, sales_band_cells(), "time_slot", "sales_amount", "sales_count"
+    )

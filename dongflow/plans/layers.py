@@ -118,10 +118,13 @@ class Layers:
 
     @cached_property
     def sales_by_dong_time(self) -> DataFrame:
-        return self._get(
-            "sales_by_dong_time",
-            lambda: marts.sales_by_dong_time(self.clean_market_sales, self.market_dong_bridge),
-        )
+        def build() -> DataFrame:
+            if "clean_market_sales" in self._overrides:
+                return marts.sales_by_dong_time(self.clean_market_sales, self.market_dong_bridge)
+            # From the raw feed, aggregate wide rows before unpivoting.
+            return marts.sales_by_dong_time_from_raw(self.feeds.market_sales, self.market_dong_bridge)
+
+        return self._get("sales_by_dong_time", build)
 
     @cached_property
     def analysis_mart_daily(self) -> DataFrame:

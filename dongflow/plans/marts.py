@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dongflow.functions import hour_to_band, iso_date, quarter_from_date, safe_divide, trim_spaces
+from dongflow.functions import (
+    hour_to_band,
+    iso_date,
+    quarter_from_code,
+    quarter_from_date,
+    safe_divide,
+    trim_spaces,
+)
 from dongflow.plans import clean
 from dongflow.plans.clean import ALIGHTING
-from dongflow.operators import unpivot_columns, zscore
+from dongflow.operators import unpivot_columns, unpivot_pairs, zscore
 
 # Grain of the quarterly mart.
 MART_KEYS = ("quarter_code", "dong_code", "dong_name", "time_slot")
@@ -141,6 +148,41 @@ def sales_by_dong_time(sales: DataFrame, market_bridge: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_dong_time_from_raw(market_sales: DataFrame, market_bridge: DataFrame) -> DataFrame:
+    """:func:`sales_by_dong_time` of the clean sales table, computed from raw rows.
+
+    As for ridership, the bridge join and the sums run on wide rows (six bands
+    of amount and count), and only the per (quarter, dong) sums are unpivoted.
+    """
+    cells = clean.sales_band_cells()
+    rows = clean.sales_lines(market_sales).select(
+        quarter_from_code("quarter_code_raw").alias("quarter_code"),
+        F.col("market_code"),
+        *[
+            col
+            for i, (_, amount, count) in enumerate(cells)
+            for col in (amount.alias(f"_amount{i}"), count.alias(f"_count{i}"))
+        ],
+    )
+    bridge = market_bridge.select("market_code", "dong_code", "dong_name")
+    joined = rows.join(dimension(bridge), "market_code", "inner")
+    sums = joined.groupBy("quarter_code", "dong_code", "dong_name").agg(
+        *[
+            agg
+            for i in range(len(cells))
+            for agg in (F.sum(f"_amount{i}").alias(f"_amount{i}"), F.sum(f"_count{i}").alias(f"_count{i}"))
+        ]
+    )
+    return unpivot_pairs(
+        sums,
+        ["quarter_code", "dong_code", "dong_name"],
+        [(label, F.col(f"_amount{i}"), F.col(f"_count{i}")) for i, (label, _, _) in enumerate(cells)],
+        "time_slot",
+        "sales_amount",
+        "sales_count",
+    )
+
+
 def analysis_mart_daily(people_agg: DataFrame, subway_agg: DataFrame) -> DataFrame:
     """Hourly population beside hourly alightings per day and dong, with the stay index."""
     p = people_agg.alias("p")

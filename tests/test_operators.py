@@ -144,3 +144,41 @@ def test_subway_aggregate_from_wide_lines_equals_long_form(spark):
     assert wide.schema == long_form.schema
     assert normalise(wide.collect()) == normalise(long_form.collect())
     assert wide.count() == 40
+
+
+def test_sales_aggregate_from_wide_rows_equals_long_form(spark):
+    from compare import normalise
+    from dongflow.plans import clean, marts
+    from dongflow.sources.feeds import FEED_SCHEMAS
+
+    schema = spark.createDataFrame([], FEED_SCHEMAS["market_sales"]).schema
+    names = [f.name for f in schema.fields]
+
+    def row(quarter, market, amounts, counts):
+        base = {
+            "quarter_code_raw": quarter, "market_type_code": "A", "market_type_name": "t",
+            "market_code": market, "market_name": "m", "service_code": "S1", "service_type": "svc",
+        }
+        for (band, a_col, c_col), a, c in zip(clean.SALES_BAND_COLUMNS, amounts, counts):
+            base[a_col], base[c_col] = a, c
+        return tuple(base.get(n) for n in names)
+
+    # Made-up sales rows: NULL and unparsable cells, a market listed under two
+    # dongs, a market with no dong and a row with no quarter.
+    rows = [
+        row("20251", "M1", ["10", "20", None, "x", "5", "6"], ["1", "2", "3", None, "4", "5"]),
+        row("20251", "M2", ["1"] * 6, ["1"] * 6),
+        row("20252", "M1", [None] * 6, [None] * 6),
+        row("20251", "M9", ["100"] * 6, ["9"] * 6),
+        row(None, "M1", ["7"] * 6, ["7"] * 6),
+    ]
+    raw = spark.createDataFrame(rows, schema)
+    bridge = spark.createDataFrame(
+        [("M1", "m", "d1", "One"), ("M1", "m", "d2", "Two"), ("M2", "m", "d1", "One")],
+        "market_code string, market_name string, dong_code string, dong_name string",
+    )
+    long_form = marts.sales_by_dong_time(clean.clean_market_sales(raw), bridge)
+    wide = marts.sales_by_dong_time_from_raw(raw, bridge)
+    assert wide.schema == long_form.schema
+    assert normalise(wide.collect()) == normalise(long_form.collect())
+    assert wide.count() == 24
