@@ -51,3 +51,12 @@ def test_registered_csv_table_reads_by_position_and_skips_headers(spark):
     tables = register_raw_feeds(spark, {"station_list": stations})
     assert tables["station_list"].columns == ["station_id", "station_name", "line_name", "latitude", "longitude"]
     assert spark.table("station_list").first().station_id == "0150"
+
+
+def test_registering_an_undeclared_feed_fails(spark):
+    import pytest
+
+    from dongflow.sources.csv_feeds import register_raw_feeds
+
+    with pytest.raises(ValueError, match="no declared schema for feeds: weather"):
+        register_raw_feeds(spark, {"weather": "/nonexistent"})
