@@ -10,14 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal literal: optional sign, digits, optional fraction. No
-# exponent, no thousands separators.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-
-# Text that may hold a floating-point number: it has a digit, or names a
-# special value the cast understands.
-_MAYBE_NUMBER = r"[0-9]|(?i)^\s*[+-]?(nan|inf|infinity)\s*$"
-
 # White space as a general-purpose strip understands it (Unicode aware).
 _EDGE_WS = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
@@ -56,61 +48,43 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(strip_ws(c) == F.lit(""), F.lit(True))
 
 
-def lenient_long(c: Column | str) -> Column:
+def lenient_long(c: str) -> Column:
     """Read text as a whole number.
 
     A fractional part is dropped (``'12.7'`` gives 12), negatives stay, and
     exponent form, thousands separators or any other text give NULL. Values
     outside the BIGINT range give NULL as well.
     """
-    if isinstance(c, str):
-        return _sql(
-            c,
-            "coalesce(try_cast({c} as bigint), CASE WHEN trim({c}) RLIKE "
-            "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$' "
-            "THEN try_cast(try_cast(trim({c}) as decimal(38,10)) as bigint) END)",
-        )
-    raw = _col(c)
-    s = F.trim(raw)
-    # Plain integers (almost every cell) take the direct cast; only cells it
-    # rejects are checked against the decimal pattern and truncated.
-    slow = F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("decimal(38,10)").try_cast("bigint"))
-    return F.coalesce(raw.try_cast("bigint"), slow)
+    return _sql(
+        c,
+        "coalesce(try_cast({c} as bigint), CASE WHEN trim({c}) RLIKE "
+        "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$' "
+        "THEN try_cast(regexp_replace(regexp_replace(trim({c}), '[.].*$', ''), '^[+-]?$', '0') as bigint) END)",
+    )
 
 
-def lenient_double(c: Column | str) -> Column:
-    """Read text as a decimal number; anything that does not parse is NULL.
+def lenient_double(c: str) -> Column:
+    """Read text as a decimal number; anything else is NULL, and so is a number too large for a double.
 
-    Text without a digit (masks such as ``'*'`` or ``'-'``) is rejected before
-    the cast, so the common masked cells never reach the number parser.
+    The pattern comes before the cast, so masked cells (``'*'``, ``'-'``) never reach the
+    number parser.
     """
-    if isinstance(c, str):
-        return _sql(
-            c,
-            r"CASE WHEN {c} RLIKE '[0-9]|(?i)^\\s*[+-]?(nan|inf|infinity)\\s*$' "
-            "THEN try_cast({c} as double) END",
-        )
-    s = _col(c)
-    return F.when(s.rlike(_MAYBE_NUMBER), s.try_cast("double"))
+    return _sql(
+        c,
+        r"CASE WHEN {c} RLIKE '^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$' "
+        "AND abs(try_cast({c} as double)) < double('Infinity') THEN try_cast({c} as double) END",
+    )
 
 
-def strict_compact_date(c: Column | str) -> Column:
+def strict_compact_date(c: str) -> Column:
     """Parse ``yyyyMMdd`` text; other forms and impossible dates give NULL."""
-    if isinstance(c, str):
-        return _sql(c, "CASE WHEN {c} RLIKE '^[0-9]{8}$' THEN try_to_date({c}, 'yyyyMMdd') END")
-    s = _col(c)
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
+    return _sql(c, "CASE WHEN {c} RLIKE '^[0-9]{8}$' THEN try_to_date({c}, 'yyyyMMdd') END")
 
 
-def iso_date(c: Column | str) -> Column:
+def iso_date(c: str) -> Column:
     """Parse ``yyyy-MM-dd`` text; other forms and impossible dates give NULL."""
-    if isinstance(c, str):
-        return _sql(
-            c,
-            "CASE WHEN {c} RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' "
-            "THEN try_to_date({c}, 'yyyy-MM-dd') END",
-        )
-    s = _col(c)
-    return F.when(
-        s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd")
+    return _sql(
+        c,
+        "CASE WHEN {c} RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' "
+        "THEN try_to_date({c}, 'yyyy-MM-dd') END",
     )

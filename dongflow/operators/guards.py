@@ -12,13 +12,15 @@ def fail_if_empty(df: DataFrame, message: str) -> DataFrame:
     """Return ``df`` unchanged, but make its evaluation fail when it has no rows.
 
     The check is lazy: a one-row count guard is unioned in and filtered away,
-    raising ``message`` only when the count is zero. The guarded frame is
-    evaluated twice, so use it on small dimension tables.
+    raising ``message`` only when the count is zero. Its columns raise as well,
+    so that a filter on them (such as ``IS NOT NULL``) cannot remove the check.
+    The guarded frame is evaluated twice, so use it on small dimension tables.
     """
+    empty = F.col("_n") == 0
     guard = (
         df.agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.when(F.col("_n") == 0, F.raise_error(F.lit(message))).otherwise(F.lit(False)))
-        .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+        .where(F.when(empty, F.raise_error(F.lit(message))).otherwise(F.lit(False)))
+        .select(*[F.when(empty, F.raise_error(F.lit(message)).cast(f.dataType)).alias(f.name) for f in df.schema.fields])
     )
     return df.unionByName(guard)
 

@@ -97,7 +97,7 @@ def raw_quality_report(feeds) -> DataFrame:
                 F.count_if(blank).alias(f"{name}__blanks"),
                 F.count_if(padded).alias(f"{name}__padded"),
                 (
-                    F.count_if(c.isNotNull() & (F.trim(c) != F.lit("")) & parse(c).isNull())
+                    F.count_if(c.isNotNull() & (F.trim(c) != F.lit("")) & parse(name).isNull())
                     if parse is not None
                     else F.lit(0).cast("bigint")
                 ).alias(f"{name}__unparsable"),

@@ -63,34 +63,36 @@ class QuarterTable:
         return load_dir
 
     def commit(self, load_dir: str, quarters: Iterable[str]) -> None:
-        body = json.dumps({"load_dir": load_dir, "quarters": sorted(set(quarters))})
+        body = json.dumps({"load_dir": load_dir, "quarters": list(quarters)})
         name = load_dir.rsplit("run=", 1)[-1]
         storage.write_text_file(self.spark, f"{self.root}/{_COMMITTED}/{name}", body)
 
     def load(self, rows: DataFrame, quarters: Iterable[str] | None = None) -> list[str]:
         """Replace the quarters in ``quarters`` (default: those present in ``rows``)."""
-        rows = rows.cache()
-        try:
-            if quarters is None:
-                quarters = [r[0] for r in rows.select("quarter_code").distinct().collect()]
-            quarters = sorted(set(quarters))
-            load_dir = self.write_uncommitted(rows)
-            self.commit(load_dir, quarters)
-        finally:
-            rows.unpersist()
+        load_dir = self.write_uncommitted(rows)
+        if quarters is None:
+            quarters = [r[0] for r in self._load(load_dir).select("quarter_code").distinct().collect()]
+        quarters = sorted(set(quarters), key=lambda q: (q is not None, q))
+        self.commit(load_dir, quarters)
         return quarters
 
+    def _load(self, load_dir: str) -> DataFrame:
+        """A load's rows; Spark reads the quarter from the partition names, always as text."""
+        return self.spark.read.schema(self.schema).parquet(load_dir)
+
     def read(self) -> DataFrame:
         """The current table: per quarter, the rows of its newest committed load."""
-        parts = []
-        for q, load_dir in sorted(self.current().items()):
-            path = f"{load_dir}/quarter_code={q}"
-            if storage.path_exists(self.spark, path):
-                parts.append(self.spark.read.parquet(path).withColumn("quarter_code", F.lit(q)))
+        held: dict[str, list[str | None]] = {}
+        for quarter, load_dir in self.current().items():
+            held.setdefault(load_dir, []).append(quarter)
         cols = [c.split()[0] for c in self.schema.split(", ")]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return reduce(DataFrame.unionByName, parts).select(*cols)
+        table = self.spark.createDataFrame([], self.schema)
+        for load_dir, quarters in sorted(held.items()):
+            wanted = F.col("quarter_code").isin([q for q in quarters if q is not None])
+            if None in quarters:
+                wanted = F.col("quarter_code").isNull() | wanted
+            table = table.unionByName(self._load(load_dir).where(wanted).select(*cols))
+        return table
 
 
 CLEAN_SALES_SCHEMA = (

@@ -50,7 +50,7 @@ def staged_refresh(
             status.append((stage, "done", detail))
         except Exception as exc:  # the stage's error is reported, later stages do not run
             failed = True
-            status.append((stage, "failed", f"{type(exc).__name__}: {exc}"[:500]))
+            status.append((stage, "failed", f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(status, "stage string, status string, detail string")
 
 

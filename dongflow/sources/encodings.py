@@ -64,7 +64,7 @@ def read_mixed_encoding_csv(
     verdicts = detect_encodings(spark, folder, glob).collect()
     bad = [r.path for r in verdicts if r.encoding is None]
     if bad:
-        raise ValueError(f"no supported encoding decodes: {', '.join(bad[:5])}")
+        raise ValueError(f"no supported encoding decodes: {', '.join(bad)}")
     groups: dict[str, list[str]] = {}
     for r in verdicts:
         groups.setdefault(JAVA_CHARSETS[r.encoding], []).append(r.path)

@@ -79,13 +79,17 @@ def _read_chunk(jvm, stream, size: int) -> bytes:
 
 
 def read_first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 20, chunk: int = 1 << 16) -> bytes:
-    """The first line of a file, read through Hadoop (for header sniffing)."""
+    """The first line of a file, read through Hadoop (for header sniffing).
+
+    A first line of more than ``max_bytes`` is an error: part of a header would name
+    the wrong columns.
+    """
     fs, p, jvm = _fs_and_path(spark, path)
     stream = fs.open(p)
     try:
         buf = b""
-        while len(buf) < max_bytes:
-            part = _read_chunk(jvm, stream, min(chunk, max_bytes - len(buf)))
+        while True:
+            part = _read_chunk(jvm, stream, chunk)
             if not part:
                 break
             cut = part.find(b"\n")
@@ -93,7 +97,11 @@ def read_first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 20, ch
                 buf += part[:cut]
                 break
             buf += part
-        return buf[:max_bytes].rstrip(b"\r")
+            if len(buf) > max_bytes:
+                break
+        if len(buf) > max_bytes:
+            raise ValueError(f"the first line of {path} is longer than {max_bytes} bytes")
+        return buf.rstrip(b"\r")
     finally:
         stream.close()
 

@@ -76,3 +76,42 @@ def test_strip_ws_removes_tabs_and_wide_spaces(spark):
     # Made-up padded names for the test.
     df = one_col(spark, ["\t역 ", "　역 ", "역"])
     assert [r[0] for r in df.select(strip_ws("s")).collect()] == ["역", "역", "역"]
+
+
+def test_lenient_numbers_accept_only_finite_decimals(spark):
+    from dongflow.functions import lenient_double, lenient_long
+
+    doubles = {
+        "12.5": 12.5, " -3 ": -3.0, ".5": 0.5, "7.": 7.0, "1.5E+3": 1500.0,
+        "NaN": None, "Infinity": None, "-inf": None, "12d": None, "12f": None, "0x1p3": None, "1e400": None, "*": None, "": None,
+    }
+    longs = {
+        "12": 12, "12.99999999999": 12, "0.99999999999": 0, "-0.5": 0, "-7.9": -7, ".5": 0, "9223372036854775807.9": 9223372036854775807,
+        "9223372036854775808": None, "1E3": None, "1,234": None, "-": None, "": None,
+    }
+    for cases, parse in ((doubles, lenient_double), (longs, lenient_long)):
+        rows = spark.createDataFrame([(k,) for k in cases], "s string").select("s", parse("s").alias("v")).collect()
+        assert {r.s: r.v for r in rows} == cases
+
+
+def test_empty_guard_survives_a_not_null_filter(spark):
+    import pytest
+
+    from dongflow.operators import fail_if_empty
+
+    empty = spark.createDataFrame([], "a string, b int")
+    with pytest.raises(Exception, match="nothing mapped"):
+        fail_if_empty(empty, "nothing mapped").where("a IS NOT NULL").select("a").distinct().collect()
+    some = spark.createDataFrame([("x", 1), (None, 2)], "a string, b int")
+    assert fail_if_empty(some, "nothing mapped").where("a IS NOT NULL").collect() == [("x", 1)]
+
+
+def test_quarters_with_special_characters_are_read_back(spark):
+    import tempfile
+
+    from dongflow.plans.incremental import QuarterTable
+
+    table = QuarterTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "quarter_code string, n bigint")
+    table.load(spark.createDataFrame([("2025/", 1), ("2025 Q1", 2), ("20251", 3), ("20251", 4)], "quarter_code string, n bigint"))
+    table.load(spark.createDataFrame([("20251", 5)], "quarter_code string, n bigint"))
+    assert sorted(map(tuple, table.read().collect())) == [("2025 Q1", 2), ("2025/", 1), ("20251", 5)]

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from dongflow.sources import storage
 
 
@@ -19,7 +21,8 @@ def test_first_line_keeps_bytes_and_stops_at_newline(spark):
         with open(path, "wb") as f:
             f.write(data)
         assert storage.read_first_line(spark, path) == data.split(b"\n")[0].rstrip(b"\r"), name
-    assert storage.read_first_line(spark, f"{folder}/long.csv", max_bytes=100) == b"x" * 100
+    with pytest.raises(ValueError, match="longer than 100 bytes"):
+        storage.read_first_line(spark, f"{folder}/long.csv", max_bytes=100)
 
 
 def test_text_file_round_trip(spark):
