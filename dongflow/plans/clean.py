@@ -63,9 +63,7 @@ def clean_people(living_people: DataFrame, market_area: DataFrame) -> DataFrame:
         F.col("dong_code"),
         lenient_double("total_living_population").alias("living_population"),
     ).where(F.col("base_date").isNotNull() & F.col("dong_code").isNotNull())
-    # The market table is a reference table (one row per market and dong), not
-    # a fact feed, so its dong codes are broadcast for the semi join.
-    codes = F.broadcast(market_area.select("dong_code").distinct())
+    codes = market_area.select("dong_code").distinct()
     return typed.join(codes, "dong_code", "left_semi").select(
         "base_date", "time_slot", "dong_code", "living_population"
     )

@@ -1,10 +1,9 @@
 """Bridges, per-dong aggregates and the two analysis marts.
 
 Facts are reduced to one grain (day or quarter x dong x slot) before they are
-joined, so the joins between signals only ever see aggregated rows. The
-bridges are small dimension tables; Spark broadcasts them when its size check
-(static estimate or AQE runtime statistics) allows, and falls back to a
-shuffle join otherwise.
+joined, and summed per station or market before they meet a bridge, so joins only
+ever see aggregated rows. Spark broadcasts a bridge when its size check (static
+estimate or AQE runtime statistics) allows, and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -37,19 +36,6 @@ METRICS = (
 )
 
 
-def dimension(df: DataFrame) -> DataFrame:
-    """Mark a bridge as the broadcast side of its join.
-
-    Only for the two bridges: the station bridge has at most one row per row
-    of the station master, and the market bridge at most one per row of the
-    market table. Both are reference tables of a city (hundreds to a few
-    thousand rows) whose size does not grow with the fact feeds, so the
-    broadcast stays small at any data volume, while the fact side is never
-    broadcast however small a test input is.
-    """
-    return F.broadcast(df)
-
-
 def market_dong_bridge(market_area: DataFrame) -> DataFrame:
     """Distinct (market_code, market_name, dong_code, dong_name) of the market table."""
     return market_area.select("market_code", "market_name", "dong_code", "dong_name").distinct()
@@ -77,7 +63,8 @@ def station_dong_bridge(mapping: DataFrame) -> DataFrame:
 def people_by_dong_time(people: DataFrame, market_bridge: DataFrame) -> DataFrame:
     """Population summed per day, dong (each bridge spelling) and hour."""
     names = market_bridge.select("dong_code", "dong_name").distinct()
-    joined = people.join(dimension(names), "dong_code", "inner")
+    sums = people.groupBy("base_date", "dong_code", "time_slot").agg(F.sum("living_population").alias("living_population"))
+    joined = sums.join(names, "dong_code", "inner")
     return joined.groupBy(
         "base_date",
         quarter_from_date("base_date").alias("quarter_code"),
@@ -90,12 +77,13 @@ def people_by_dong_time(people: DataFrame, market_bridge: DataFrame) -> DataFram
 def subway_by_dong_time(subway: DataFrame, station_bridge: DataFrame) -> DataFrame:
     """Alightings summed per day, dong and slot over stations, lines and passenger types.
 
-    The hub station's rows are reduced by the partial aggregation on each
-    partition before the shuffle, so a hot station does not make a hot task.
+    Counts are summed per day, station, line and slot before the join, so the
+    rows of a hot station shrink on each partition before any shuffle.
     """
     alight = subway.where(F.col("boarding_type") == F.lit(ALIGHTING))
     bridge = station_bridge.select("station_name", "line_name", "dong_code", "dong_name")
-    joined = alight.join(dimension(bridge), ["station_name", "line_name"], "inner")
+    sums = alight.groupBy("transport_date", "station_name", "line_name", "time_slot").agg(F.sum("passenger_count").alias("passenger_count"))
+    joined = sums.join(bridge, ["station_name", "line_name"], "inner")
     return joined.groupBy(
         "transport_date",
         quarter_from_date("transport_date").alias("quarter_code"),
@@ -108,8 +96,8 @@ def subway_by_dong_time(subway: DataFrame, station_bridge: DataFrame) -> DataFra
 def subway_by_dong_time_from_raw(subway_riders: DataFrame, station_bridge: DataFrame) -> DataFrame:
     """:func:`subway_by_dong_time` of the clean subway table, computed from raw lines.
 
-    The bridge join and the sums run on wide lines (20 slot columns each), so
-    every raw line is probed and aggregated once instead of once per slot;
+    Sums per day, station and line and the bridge join run on wide lines (20
+    slot columns each), so every raw line is aggregated once instead of once per slot;
     only the per (day, dong) sums are unpivoted. Same rows and types as the
     long-form path: every group carries all 20 slots, a slot whose counts are
     all NULL sums to NULL.
@@ -122,13 +110,15 @@ def subway_by_dong_time_from_raw(subway_riders: DataFrame, station_bridge: DataF
         *[value.alias(f"_slot{i}") for i, (_, value) in enumerate(cells)],
     )
     bridge = station_bridge.select("station_name", "line_name", "dong_code", "dong_name")
-    joined = lines.join(dimension(bridge), ["station_name", "line_name"], "inner")
+    slots = [F.sum(f"_slot{i}").alias(f"_slot{i}") for i in range(len(cells))]
+    per_station = lines.groupBy("transport_date", "station_name", "line_name").agg(*slots)
+    joined = per_station.join(bridge, ["station_name", "line_name"], "inner")
     sums = joined.groupBy(
         "transport_date",
         quarter_from_date("transport_date").alias("quarter_code"),
         "dong_code",
         "dong_name",
-    ).agg(*[F.sum(f"_slot{i}").alias(f"_slot{i}") for i in range(len(cells))])
+    ).agg(*slots)
     return unpivot_columns(
         sums,
         ["transport_date", "quarter_code", "dong_code", "dong_name"],
@@ -141,7 +131,10 @@ def subway_by_dong_time_from_raw(subway_riders: DataFrame, station_bridge: DataF
 def sales_by_dong_time(sales: DataFrame, market_bridge: DataFrame) -> DataFrame:
     """Sales amount and count per quarter, dong and band; each bridge row takes the full amount."""
     bridge = market_bridge.select("market_code", "dong_code", "dong_name")
-    joined = sales.join(dimension(bridge), "market_code", "inner")
+    per_market = sales.groupBy("quarter_code", "market_code", "time_slot").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("sales_count").alias("sales_count")
+    )
+    joined = per_market.join(bridge, "market_code", "inner")
     return joined.groupBy("quarter_code", "dong_code", "dong_name", "time_slot").agg(
         F.sum("sales_amount").alias("sales_amount"),
         F.sum("sales_count").alias("sales_count"),
@@ -165,14 +158,9 @@ def sales_by_dong_time_from_raw(market_sales: DataFrame, market_bridge: DataFram
         ],
     )
     bridge = market_bridge.select("market_code", "dong_code", "dong_name")
-    joined = rows.join(dimension(bridge), "market_code", "inner")
-    sums = joined.groupBy("quarter_code", "dong_code", "dong_name").agg(
-        *[
-            agg
-            for i in range(len(cells))
-            for agg in (F.sum(f"_amount{i}").alias(f"_amount{i}"), F.sum(f"_count{i}").alias(f"_count{i}"))
-        ]
-    )
+    bands = [F.sum(f"_{what}{i}").alias(f"_{what}{i}") for i in range(len(cells)) for what in ("amount", "count")]
+    joined = rows.groupBy("quarter_code", "market_code").agg(*bands).join(bridge, "market_code", "inner")
+    sums = joined.groupBy("quarter_code", "dong_code", "dong_name").agg(*bands)
     return unpivot_pairs(
         sums,
         ["quarter_code", "dong_code", "dong_name"],
