@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,6 +12,8 @@ from tokenizers import Tokenizer
 #: White space as Unicode has it; Python's own class holds four control characters more.
 _SPACE = "\\t-\\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _PIECE = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+#: White space other than single spaces and newlines between words.
+_RARE = ["\0", "  ", " \n", "\n ", "\n\n", *"\t\x0b\x0c\r", *_SPACE[6:]]
 
 
 class TextEncoder:
@@ -21,28 +24,54 @@ class TextEncoder:
     encodes the pieces not met before. ``remember`` bounds the pieces kept in memory.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 400_000):
+    def __init__(self, vocabulary: str, remember: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self._bytes = np.zeros(self.tokenizer.get_vocab_size(), "int64")  # one character of a token stands for one byte
+        for token, i in self.tokenizer.get_vocab().items():
+            self._bytes[i] = len(token)
         self._remember, self._known = remember, {}
 
+    @staticmethod
+    def _cut(text: str) -> list[str]:
+        if any(c in text for c in _RARE):
+            return _PIECE.findall(text)
+        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")  # the same cuts, found faster
+
     def pieces(self, text: str) -> list[str]:
         if self._special is None or not self._special.search(text):
-            return _PIECE.findall(text)
+            return self._cut(text)
         parts = self._special.split(text)  # every second one is a special token
-        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else _PIECE.findall(part))]
+        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self._cut(part))]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece. Words with a space in front are encoded as one text, which is faster."""
+        spaced = [p for p in pieces if p[:1] == " " and not p.isspace()]
+        found = {"": b""}
+        for i in range(0, len(spaced), 1000):
+            part = spaced[i : i + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            # The bytes that tokens stand for tell where a piece ends.
+            ends = np.searchsorted(self._bytes[ids].cumsum(), np.cumsum([len(p.encode()) for p in part])) + 1
+            raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            found.update(zip(part, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
+        rest = [p for p in pieces if p not in found]
+        found.update(zip(rest, [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]))
+        return [found[p] for p in pieces]
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text as little-endian unsigned 32-bit integers."""
-        pieces = self.pieces(text)
-        new = list(set(pieces).difference(self._known))
-        if new:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        every = []
+        for i in range(0, len(texts), 32):
+            split = [self.pieces(text) for text in texts[i : i + 32]]
+            wanted = set().union(*split)
+            new = list(wanted.difference(self._known))
             if len(self._known) + len(new) > self._remember:
-                self._known, new = {}, list(set(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._known[piece] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<u4")
+                self._known, new = {}, list(wanted)
+            self._known.update(zip(new, self._encode_pieces(new)))
+            every += [np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<u4") for pieces in split]
+        return every

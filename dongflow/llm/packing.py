@@ -42,15 +42,14 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
         encoder = TextEncoder(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode(text), np.uint32(end_id)).astype("<u4")
+            for doc_id, found in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
+                ids = np.append(found, np.uint32(end_id)).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
                     start = end
-            found = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield found.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 
     return texts(docs).mapInPandas(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 

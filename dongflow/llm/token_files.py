@@ -47,8 +47,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             for batch in batches:
                 names.write(batch["doc_id"].to_numpy("<i8").tobytes())
                 starts = np.empty(len(batch), "<i8")
-                for i, text in enumerate(batch["text"]):
-                    found = encoder.encode(text)
+                for i, found in enumerate(encoder.encode(batch["text"].tolist())):
                     starts[i] = n_tokens
                     ids.write(found.astype(kind).tobytes())
                     ids.write(end)
