@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -109,16 +110,17 @@ class Encoder:
         parts = special.split(text)  # every second one is a special token
         return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self._words.findall(part))]
 
-    def encode(self, batch: list[str]) -> list[list[int]]:
+    def encode(self, batch: list[str]) -> list[np.ndarray]:
         split = [self._split(text) for text in batch]
         wanted = set().union(*split)
         new = wanted.difference(self._known)
         if len(self._known) + len(new) > self.remember:
             self._known, new = {}, wanted
-        self._known |= {w: [i] for w, i in self.vocabulary.special.items()}
-        plain = sorted(new.difference(self.vocabulary.special))
-        self._known |= zip(plain, encode_words(plain, self.vocabulary))
-        return [[i for word in words for i in self._known[word]] for words in split]
+        special = self.vocabulary.special
+        plain = sorted(new.difference(special))
+        self._known.update((w, np.array([i], "int32").tobytes()) for w, i in special.items())
+        self._known.update((w, array("i", ids).tobytes()) for w, ids in zip(plain, encode_words(plain, self.vocabulary)))
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "int32") for words in split]
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, batch_chars: int = 1 << 22) -> DataFrame:
@@ -136,11 +138,6 @@ def encode_documents(docs: DataFrame, vocabulary: str, batch_chars: int = 1 << 2
             sizes = batch["text"].str.len().cumsum() // batch_chars
             for _, part in batch.groupby(sizes):
                 ids = encoder.encode(part["text"].tolist())
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": ids, "decoded": [encoder.vocabulary.decode(i) for i in ids]})
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": ids, "decoded": [encoder.vocabulary.decode(i.tolist()) for i in ids]})
 
     return texts(docs).mapInPandas(encode, "doc_id bigint, ids array<int>, decoded string")
-
-
-def ids_digest(ids: Iterable[int]) -> str:
-    """SHA-256 of decimal ids joined by commas."""
-    return hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()

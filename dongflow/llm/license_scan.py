@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -35,9 +34,17 @@ NOTICES = [
 _BREAK = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` as an array of one, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)
+
+
 def _lines_of_words(text: Column) -> Column:
-    """``text`` in ASCII lower case with one space between words; newlines stay."""
-    return F.regexp_replace(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), _BREAK, " ")
+    """``text`` in small letters with one space between words; newlines stay.
+
+    Of all other letters only the Kelvin sign would turn into an ASCII one.
+    """
+    return F.regexp_replace(F.lower(F.replace(text, F.lit("\u212a"), F.lit("\ufffd"))), _BREAK, " ")
 
 
 def _words(text: str) -> list[str]:
@@ -48,12 +55,12 @@ def _words(text: str) -> list[str]:
 def _places(line: Column, phrase: str) -> Column:
     """Numbers of the words at which ``phrase`` starts, in words with one space around each."""
     wanted = phrase.split()
-    words = F.split(F.trim(line), " ")
-    starts = F.filter(
+    starts = lambda words: F.filter(
         F.sequence(F.lit(0), F.size(words) - len(wanted)),
         lambda i: F.slice(words, i + 1, len(wanted)) == F.array(*map(F.lit, wanted)),
     )
-    return F.when(F.contains(line, F.lit(f" {phrase} ")), starts).otherwise(F.array().cast("array<int>"))
+    found = F.flatten(_bound(F.split(F.trim(line), " "), starts))
+    return F.when(F.contains(line, F.lit(f" {phrase} ")), found).otherwise(F.array().cast("array<int>"))
 
 
 def notices_in_blocks(blocks: DataFrame, notices: list[tuple[str, str]], containment: float) -> DataFrame:
@@ -108,19 +115,20 @@ def scan_licenses(
     """
     known = sorted({w for _, text in notices for w in _words(text)})
     fewest = min((math.ceil(containment * len(set(_words(t))) - 1e-9) for _, t in notices), default=1)
-    rows = texts(docs).select("doc_id", _lines_of_words(F.col("text")).alias("lines"))
-    line = F.concat(F.lit(" "), F.regexp_replace("lines", r"[ \n]+", " "), F.lit(" "))
-    rows = rows.select("doc_id", "lines", F.regexp_replace(line, "  +", " ").alias("line"))
-    blocks = F.filter(
-        F.transform(F.split("lines", "\n"), lambda x: F.array_intersect(F.split(x, " "), F.array(*map(F.lit, known)))),
-        lambda x: F.size(x) >= fewest,
-    )
-    found = F.array(*[F.struct(F.lit(label).alias("label"), _places(F.col("line"), phrase).alias("at")) for phrase, label in phrases.items()])
-    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    rows = checkpoint(
-        rows.select("doc_id", F.greatest(spaces - 1, F.lit(0)).cast("bigint").alias("n_words"),
-                    F.filter(found, lambda x: F.size(x["at"]) > 0).alias("found"), blocks.alias("blocks"))
-    )
+
+    def summary(lines: Column, line: Column) -> Column:
+        spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+        found = F.array(*[F.struct(F.lit(label).alias("label"), _places(line, phrase).alias("at")) for phrase, label in phrases.items()])
+        held = F.transform(F.split(lines, "\n"), lambda x: F.array_intersect(F.split(x, " "), F.array(*map(F.lit, known))))
+        return F.struct(
+            F.greatest(spaces - 1, F.lit(0)).cast("bigint").alias("n_words"),
+            F.filter(found, lambda x: F.size(x["at"]) > 0).alias("found"),
+            F.filter(held, lambda x: F.size(x) >= fewest).alias("blocks"),
+        )
+
+    one_line = lambda lines: F.regexp_replace(F.concat(F.lit(" "), lines, F.lit(" ")), r"[ \n]+", " ")
+    found = F.flatten(_bound(_lines_of_words(F.col("text")), lambda lines: _bound(one_line(lines), lambda line: summary(lines, line))))
+    rows = checkpoint(texts(docs).select("doc_id", F.inline(found)))
     similar = (
         notices_in_blocks(rows.select("doc_id", F.explode("blocks").alias("tokens")), notices, containment)
         .groupBy("doc_id").agg(F.collect_set("label").alias("similar"), F.max("contained").alias("contained"))
