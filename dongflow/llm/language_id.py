@@ -23,7 +23,7 @@ def grams(word: str, length: int) -> list[str]:
 
 
 class BackoffModel:
-    """Log frequencies per language of words and of the n-grams of words."""
+    """Log frequencies per language of words and of the n-grams of words, as lists and arrays."""
 
     def __init__(self, counts: pd.DataFrame, documents: dict[str, int]):
         """``counts`` has ``kind`` (0 for words, else the n-gram length), ``item``, ``lang``, ``n``."""
@@ -31,25 +31,14 @@ class BackoffModel:
         column = {lang: i for i, lang in enumerate(self.languages)}
         total = max(1, sum(documents.values()))
         self.prior = np.log([documents[lang] / total for lang in self.languages])
-        self.tables: dict[int, dict[str, np.ndarray]] = {}
+        self.items: dict[int, list[str]] = {}
+        self.logs: dict[int, np.ndarray] = {}
         for kind, part in counts.groupby("kind"):
-            items, at = np.unique(part["item"].to_numpy(str), return_inverse=True)
+            at, items = pd.factorize(part["item"])
             seen = np.zeros((len(items), len(column)))
             np.add.at(seen, (at, part["lang"].map(column).to_numpy(int)), part["n"].to_numpy(float))
-            log = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * (len(items) + 1)))
-            self.tables[int(kind)] = dict(zip(items.tolist(), log.astype("float32")))
-
-    def word(self, word: str) -> np.ndarray:
-        """Log frequencies of a word, or the mean over its longest n-grams that are known."""
-        found = self.tables.get(0, {}).get(word)
-        if found is not None:
-            return found
-        for length in LENGTHS:
-            table = self.tables.get(length, {})
-            known = [table[g] for g in grams(word, length) if g in table]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), "float32")
+            self.items[int(kind)] = list(items)
+            self.logs[int(kind)] = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * (len(items) + 1))).astype("float32")
 
 
 class Identifier:
@@ -57,9 +46,19 @@ class Identifier:
 
     def __init__(self, model: BackoffModel, remember: int = 500_000):
         self.model, self.remember = model, remember
+        self._rows = {kind: {item: i for i, item in enumerate(items)} for kind, items in model.items.items()}
         self._place: dict[str, int] = {}
         self._scores = np.empty((1024, len(model.languages)), "float32")
 
+    def _word(self, word: str) -> np.ndarray:
+        """Log frequencies of a word, or the mean over its longest n-grams that are known."""
+        for kind in (0, *LENGTHS):
+            rows = self._rows.get(kind, {})
+            known = [rows[g] for g in (grams(word, kind) if kind else [word]) if g in rows]
+            if known:
+                return self.model.logs[kind][known].mean(axis=0)
+        return np.zeros(len(self.model.languages), "float32")
+
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _WORD.findall(text.lower()) if text else []
         if not words or not self.model.languages:
@@ -71,14 +70,14 @@ class Identifier:
             at = self._place[word] = len(self._place)
             if at == len(self._scores):
                 self._scores = np.concatenate([self._scores, np.empty_like(self._scores)])
-            self._scores[at] = self.model.word(word)
+            self._scores[at] = self._word(word)
         log = self.model.prior + self._scores[[self._place[w] for w in words]].sum(axis=0, dtype="float64")
         share = np.exp(log - log.max())
         best = int(share.argmax())
         return self.model.languages[best], float(share[best] / share.sum())
 
 
-def learn_languages(docs: DataFrame, per_language: int = 2000, items: int = 50_000, seed: int = 7) -> BackoffModel:
+def learn_languages(docs: DataFrame, per_language: int = 2000, items: int = 20_000, seed: int = 7) -> BackoffModel:
     """Learn from documents with a ``lang``.
 
     Fitted on a sample of about ``per_language`` documents of each language, or all
