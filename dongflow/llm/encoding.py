@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
+from functools import lru_cache
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,9 +22,11 @@ _RARE = ["\0", "  ", " \n", "\n ", "\n\n", *"\t\x0b\x0c\r", *_SPACE[6:]]
 class TextEncoder:
     """Token ids of whole texts, each distinct piece of text encoded once.
 
-    For byte-level vocabularies that split words before the space in front of them.
-    Texts are cut at those spaces, where no token can reach across, and the library
-    encodes the pieces not met before. ``remember`` bounds the pieces kept in memory.
+    For byte-level vocabularies that split words before the space in front of them
+    and before the punctuation behind them. Texts are cut at those spaces, where no
+    token can reach across, and the library encodes the pieces not met before, a word
+    and the marks behind it apart. ``remember`` bounds the pieces kept in
+    memory from one batch of texts to the next.
     """
 
     def __init__(self, vocabulary: str, remember: int = 800_000):
@@ -31,6 +36,7 @@ class TextEncoder:
         self.tokenizer.no_padding()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self._whole = set(special)
         self._bytes = np.zeros(self.tokenizer.get_vocab_size(), "int64")  # one character of a token stands for one byte
         for token, i in self.tokenizer.get_vocab().items():
             self._bytes[i] = len(token)
@@ -63,15 +69,32 @@ class TextEncoder:
         found.update(zip(rest, [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]))
         return [found[p] for p in pieces]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Add pieces to the known ones. Words before punctuation are mostly known without it."""
+        marked = []
+        for p in pieces:
+            word = p.rstrip(string.punctuation)
+            if len(word) < len(p) and word[-1:].isalnum() and p not in self._whole:
+                marked.append((p, word, p[len(word) :]))
+        new = set(pieces).difference(p for p, _, _ in marked)
+        new.update(part for _, word, marks in marked for part in (word, marks) if part not in self._known)
+        new = list(new)
+        self._known.update(zip(new, self._encode_pieces(new)))
+        self._known.update((p, self._known[word] + self._known[marks]) for p, word, marks in marked)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         every = []
         for i in range(0, len(texts), 32):
             split = [self.pieces(text) for text in texts[i : i + 32]]
-            wanted = set().union(*split)
-            new = list(wanted.difference(self._known))
-            if len(self._known) + len(new) > self._remember:
-                self._known, new = {}, list(wanted)
-            self._known.update(zip(new, self._encode_pieces(new)))
+            if len(self._known) > self._remember:  # the words met first are mostly the frequent ones
+                self._known = dict(islice(self._known.items(), self._remember // 2))
+            self._learn(list(set(filterfalse(self._known.__contains__, chain.from_iterable(split)))))
             every += [np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<u4") for pieces in split]
         return every
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this process, so that later tasks in it find pieces that are known already."""
+    return TextEncoder(vocabulary)

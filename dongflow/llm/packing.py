@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dongflow.llm.encoding import TextEncoder
+from dongflow.llm.encoding import text_encoder
 from dongflow.llm.shared import checkpoint, texts, with_positions
 
 
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, found in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):

@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dongflow.llm.encoding import TextEncoder
+from dongflow.llm.encoding import text_encoder
 from dongflow.llm.shared import checkpoint, shared_dir, texts
 
 _PARTS = "part int, file string, n_docs bigint, n_tokens bigint, width int"
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         from pyspark import TaskContext
 
         store, root = fs.FileSystem.from_uri(folder)
-        encoder, part = TextEncoder(vocabulary), TaskContext.get().partitionId()
+        encoder, part = text_encoder(vocabulary), TaskContext.get().partitionId()
         kind = np.dtype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         file = f"{part:06d}-{uuid.uuid4().hex}"
         n_docs = n_tokens = 0
