@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,23 +24,58 @@ def grams(word: str, length: int) -> list[str]:
     return [marked[i : i + length] for i in range(max(1, len(marked) - length + 1))]
 
 
+def _gram_columns(word: Column, length: int) -> Column:
+    """What ``grams`` gives, as an array column."""
+    marked = F.concat(F.lit("<"), word, F.lit(">"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length(marked) - length + 1))
+    return F.transform(starts, lambda i: F.substring(marked, i, F.lit(length)))
+
+
+def _keys(items: Iterable[str]) -> np.ndarray:
+    """The numbers that Spark's ``xxhash64`` gives for the items."""
+    return np.fromiter((xxhash.xxh64_intdigest(item, 42) for item in items), "uint64").view("int64")
+
+
 class BackoffModel:
-    """Log frequencies per language of words and of the n-grams of words, as lists and arrays."""
+    """Log frequencies per language of words and of the n-grams of words.
+
+    Items are known by their 64-bit hashes, in sorted arrays with a row of logarithms
+    for each.
+    """
 
     def __init__(self, counts: pd.DataFrame, documents: dict[str, int]):
-        """``counts`` has ``kind`` (0 for words, else the n-gram length), ``item``, ``lang``, ``n``."""
+        """``counts`` has ``kind`` (0 for words, else the n-gram length), ``key``, ``lang``, ``n``."""
         self.languages = sorted(documents)
         column = {lang: i for i, lang in enumerate(self.languages)}
         total = max(1, sum(documents.values()))
         self.prior = np.log([documents[lang] / total for lang in self.languages])
-        self.items: dict[int, list[str]] = {}
+        self.keys: dict[int, np.ndarray] = {}
         self.logs: dict[int, np.ndarray] = {}
         for kind, part in counts.groupby("kind"):
-            at, items = pd.factorize(part["item"])
-            seen = np.zeros((len(items), len(column)))
+            keys, at = np.unique(part["key"].to_numpy("int64"), return_inverse=True)
+            seen = np.zeros((len(keys), len(column)))
             np.add.at(seen, (at, part["lang"].map(column).to_numpy(int)), part["n"].to_numpy(float))
-            self.items[int(kind)] = list(items)
-            self.logs[int(kind)] = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * (len(items) + 1))).astype("float32")
+            self.keys[int(kind)] = keys
+            self.logs[int(kind)] = np.log((seen + 0.1) / (seen.sum(axis=0) + 0.1 * (len(keys) + 1))).astype("float32")
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log frequencies of each word, or the mean over its longest n-grams that are known."""
+        scores = np.zeros((len(words), len(self.languages)), "float32")
+        left = np.arange(len(words))
+        for kind in (0, *LENGTHS):
+            if not len(left) or kind not in self.keys:
+                continue
+            parts = [grams(words[i], kind) if kind else [words[i]] for i in left]
+            owner = np.repeat(np.arange(len(left)), [len(p) for p in parts])
+            wanted, known = _keys(chain.from_iterable(parts)), self.keys[kind]
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            hit = known[at] == wanted
+            times = np.bincount(owner[hit], minlength=len(left))
+            for column, logs in enumerate(self.logs[kind].T):
+                sums = np.bincount(owner[hit], logs[at[hit]], minlength=len(left))
+                scores[left, column] = sums / np.maximum(1, times)
+            left = left[times == 0]
+        return scores
 
 
 class Identifier:
@@ -46,35 +83,38 @@ class Identifier:
 
     def __init__(self, model: BackoffModel, remember: int = 500_000):
         self.model, self.remember = model, remember
-        self._rows = {kind: {item: i for i, item in enumerate(items)} for kind, items in model.items.items()}
+        self._forget()
+
+    def _forget(self) -> None:
         self._place: dict[str, int] = {}
-        self._scores = np.empty((1024, len(model.languages)), "float32")
+        self._scores = np.empty((0, len(self.model.languages)), "float32")
 
-    def _word(self, word: str) -> np.ndarray:
-        """Log frequencies of a word, or the mean over its longest n-grams that are known."""
-        for kind in (0, *LENGTHS):
-            rows = self._rows.get(kind, {})
-            known = [rows[g] for g in (grams(word, kind) if kind else [word]) if g in rows]
-            if known:
-                return self.model.logs[kind][known].mean(axis=0)
-        return np.zeros(len(self.model.languages), "float32")
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        words = _WORD.findall(text.lower()) if text else []
-        if not words or not self.model.languages:
-            return "und", 0.0
-        new = set(words).difference(self._place)
+    def _places(self, words: list[str]) -> np.ndarray:
+        new = list(set(words).difference(self._place))
         if len(self._place) + len(new) > self.remember:
-            self._place, new = {}, set(words)
-        for word in new:
-            at = self._place[word] = len(self._place)
-            if at == len(self._scores):
-                self._scores = np.concatenate([self._scores, np.empty_like(self._scores)])
-            self._scores[at] = self._word(word)
-        log = self.model.prior + self._scores[[self._place[w] for w in words]].sum(axis=0, dtype="float64")
-        share = np.exp(log - log.max())
-        best = int(share.argmax())
-        return self.model.languages[best], float(share[best] / share.sum())
+            self._forget()
+            new = list(set(words))
+        if len(self._place) + len(new) > len(self._scores):
+            more = np.empty((len(self._scores) + len(new), self._scores.shape[1]), "float32")
+            self._scores = np.concatenate([self._scores, more])
+        self._scores[len(self._place) : len(self._place) + len(new)] = self.model.word_scores(new)
+        self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
+        return np.fromiter(map(self._place.__getitem__, words), "int64", len(words))
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Language and probability of each text."""
+        split = [_WORD.findall(text.lower()) for text in texts]
+        if not self.model.languages or not any(split):
+            return [("und", 0.0)] * len(texts)
+        places = self._places(list(chain.from_iterable(split)))
+        found, start = [], 0
+        for words in split:
+            log = self.model.prior + self._scores[places[start : start + len(words)]].sum(axis=0, dtype="float64")
+            start += len(words)
+            share = np.exp(log - log.max())
+            best = int(share.argmax())
+            found.append((self.model.languages[best], float(share[best] / share.sum())) if words else ("und", 0.0))
+        return found
 
 
 def learn_languages(docs: DataFrame, per_language: int = 2000, items: int = 50_000, seed: int = 7) -> BackoffModel:
@@ -92,19 +132,17 @@ def learn_languages(docs: DataFrame, per_language: int = 2000, items: int = 50_0
     def words(text: pd.Series) -> pd.Series:
         return text.map(lambda t: _WORD.findall(t.lower()))
 
-    @F.pandas_udf("array<struct<kind:int,item:string>>")
-    def parts(word: pd.Series) -> pd.Series:
-        return word.map(lambda w: [{"kind": 0, "item": w}] + [{"kind": n, "item": g} for n in LENGTHS for g in grams(w, n)])
-
     found = sample.select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word").count()
-    every = found.select("lang", "count", F.explode(parts("word")).alias("p")).groupBy("lang", "p.kind", "p.item").agg(F.sum("count").alias("n"))
+    item = lambda kind, items: F.transform(items, lambda x: F.struct(F.lit(kind).alias("kind"), F.xxhash64(x).alias("key")))
+    parts = F.concat(item(0, F.array("word")), *[item(n, _gram_columns(F.col("word"), n)) for n in LENGTHS])
+    every = found.select("lang", "count", F.explode(parts).alias("p")).groupBy("lang", "p.kind", "p.key").agg(F.sum("count").alias("n"))
     every = checkpoint(every)
     spread = every.groupBy("lang", "kind", "n").agg(F.count("*").alias("size")).toPandas().sort_values("n", ascending=False)
     spread["so_far"] = spread.groupby(["lang", "kind"])["size"].cumsum()
     least = spread[spread["so_far"] <= items].groupby(["lang", "kind"], as_index=False)["n"].min().rename(columns={"n": "least"})
     bounds = docs.sparkSession.createDataFrame(least, "lang string, kind int, least bigint")
     frequent = every.join(F.broadcast(bounds), ["lang", "kind"]).where("n >= least")  # a row per language and length
-    return BackoffModel(frequent.select("kind", "item", "lang", "n").toPandas(), documents)
+    return BackoffModel(frequent.select("kind", "key", "lang", "n").toPandas(), documents)
 
 
 def identify_languages(docs: DataFrame, learn: Column | None = None, per_language: int = 2000) -> DataFrame:
@@ -121,7 +159,7 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, per_languag
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         identifier = Identifier(model)
         for batch in batches:
-            found = [identifier.predict(t) for t in batch["text"]]
+            found = [f for i in range(0, len(batch), 100) for f in identifier.predict(batch["text"][i : i + 100].tolist())]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
 
     return texts(docs).mapInPandas(predict, "doc_id bigint, lang_pred string, score double")
