@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from dongflow.llm import bpe, components, embedding_dedup, exact_dedup, language_id, license_scan, line_dedup, packing, quality, simhash, token_files
+from dongflow.llm import bpe, components, embedding_dedup, encoding, exact_dedup, language_id, license_scan, line_dedup, packing, quality, simhash, token_files
 
 WORDS = "alpha beta gamma delta river stone cloud paper green seven window market".split()
 
@@ -170,6 +170,15 @@ def test_bpe_is_that_of_the_library(docs, texts, vocabulary):
     assert found == {k: (library.encode(t or "", add_special_tokens=False).ids, t or "") for k, t in texts.items()}
 
 
+def test_encoder_with_little_memory_is_that_of_the_library(vocabulary):
+    draw = random.Random(5)
+    pieces = ["it's", "dogs'", "a", "B2", "½", "é", "中文", "_", ",", ".", "!!", "'ll", " ", " ", "  ", "\n", "\t", "\u3000", "<|endoftext|>"]
+    made_up = ["".join(draw.choices(pieces, k=20)) for _ in range(3000)]
+    encoder = encoding.TextEncoder(vocabulary, remember=500)
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in made_up]
+    assert [ids.tolist() for ids in encoder.encode(made_up)] == expected
+
+
 def test_token_files_round_trip(spark, docs, texts, vocabulary):
     from tokenizers import Tokenizer
 
@@ -216,6 +225,16 @@ def test_languages_on_held_out_texts(spark, empty):
     assert {r.lang_pred for r in language_id.identify_languages(table.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
+def test_language_model_scores_a_word_by_its_longest_known_part(spark):
+    rows = [(1, "straße straße", "de"), (2, "école", "fr")]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    log = lambda kind, item: model.logs[kind][model.keys[kind].tolist().index(xxhash.xxh64_intdigest(item, 42) - (1 << 64) * (xxhash.xxh64_intdigest(item, 42) >> 63))]
+    word, part, unknown = model.word_scores(["école", "straßen", "žž"])
+    assert np.allclose(word, log(0, "école"))
+    assert np.allclose(part, np.mean([log(5, g) for g in ("<stra", "straß", "traße")], axis=0))
+    assert np.allclose(unknown, np.mean([log(1, "<"), log(1, ">")], axis=0))
+
+
 def test_quality_on_held_out_texts(spark, docs, empty):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choices(WORDS, k=rng.randint(5, 80))).capitalize() + "."
