@@ -228,7 +228,8 @@ def test_languages_on_held_out_texts(spark, empty):
 def test_language_model_scores_a_word_by_its_longest_known_part(spark):
     rows = [(1, "straße straße", "de"), (2, "école", "fr")]
     model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    log = lambda kind, item: model.logs[kind][model.keys[kind].tolist().index(xxhash.xxh64_intdigest(item, 42) - (1 << 64) * (xxhash.xxh64_intdigest(item, 42) >> 63))]
+    key = lambda item: np.array(xxhash.xxh64_intdigest(item, 42), "uint64").view("int64")
+    log = lambda kind, item: model.logs[kind][model.keys[kind] == key(item)][0]
     word, part, unknown = model.word_scores(["école", "straßen", "žž"])
     assert np.allclose(word, log(0, "école"))
     assert np.allclose(part, np.mean([log(5, g) for g in ("<stra", "straß", "traße")], axis=0))
