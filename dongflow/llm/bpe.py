@@ -7,7 +7,8 @@ import json
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -113,9 +114,9 @@ class Encoder:
     def encode(self, batch: list[str]) -> list[np.ndarray]:
         split = [self._split(text) for text in batch]
         wanted = set().union(*split)
+        if len(self._known) > self.remember:  # the words met first are mostly the frequent ones
+            self._known = dict(islice(self._known.items(), self.remember // 2))
         new = wanted.difference(self._known)
-        if len(self._known) + len(new) > self.remember:
-            self._known, new = {}, wanted
         special = self.vocabulary.special
         plain = sorted(new.difference(special))
         self._known.update((w, np.array([i], "int32").tobytes()) for w, i in special.items())
@@ -123,6 +124,12 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "int32") for words in split]
 
 
+@lru_cache(maxsize=1)
+def process_encoder(vocabulary: str) -> Encoder:
+    """The encoder of this process, so that later tasks in it find words that are known already."""
+    return Encoder(Vocabulary(vocabulary))
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, batch_chars: int = 1 << 22) -> DataFrame:
     """Encode every whole text and decode it again: ``doc_id``, ``ids``, ``decoded``.
 
@@ -133,7 +140,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, batch_chars: int = 1 << 2
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(Vocabulary(vocabulary))
+        encoder = process_encoder(vocabulary)
         for batch in batches:
             sizes = batch["text"].str.len().cumsum() // batch_chars
             for _, part in batch.groupby(sizes):
