@@ -1,4 +1,4 @@
-"""Licence notices in documents: exact phrases, and lines that hold most of a known notice."""
+"""Licence notices in documents: exact phrases, and passages that hold most of a known notice."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ NOTICES = [
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 
-_BREAK = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
+_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _bound(value: Column, use) -> Column:
@@ -39,12 +39,13 @@ def _bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)
 
 
-def _lines_of_words(text: Column) -> Column:
-    """``text`` in small letters with one space between words; newlines stay.
+def _line_of_words(text: Column) -> Column:
+    """``text`` in small letters with one space around each word.
 
     Of all other letters only the Kelvin sign would turn into an ASCII one.
     """
-    return F.regexp_replace(F.lower(F.replace(text, F.lit("\u212a"), F.lit("\ufffd"))), _BREAK, " ")
+    small = F.lower(F.replace(text, F.lit("\u212a"), F.lit("\ufffd")))
+    return F.regexp_replace(F.concat(F.lit(" "), small, F.lit(" ")), _BREAK, " ")
 
 
 def _words(text: str) -> list[str]:
@@ -107,27 +108,42 @@ def scan_licenses(
     Returns for every input row ``doc_id``, ``n_words``, ``n_base`` (places where a phrase
     stands), ``first_word`` and ``last_word`` (the smallest and largest start of one, in
     words from 0, else null), ``base_labels`` (of phrases), ``labels`` (of phrases and of
-    lines that hold most words of a notice), both distinct, sorted and joined by
+    passages that hold most words of a notice), both distinct, sorted and joined by
     commas, and ``score``: 1 for a phrase, else the largest share of a notice found.
 
+    Notices are looked for in overlapping passages that run across line breaks. Any
+    run of up to twice the words of the longest notice lies whole in one of them, so
+    a notice is found however it is wrapped, also with a comment mark on each line.
+
     A null text is an empty one. Rows that repeat a ``doc_id`` share the labels of
     notices found in any of them; rows without one have phrases only.
     """
-    known = sorted({w for _, text in notices for w in _words(text)})
-    fewest = min((math.ceil(containment * len(set(_words(t))) - 1e-9) for _, t in notices), default=1)
-
-    def summary(lines: Column, line: Column) -> Column:
+    sets = [sorted(set(_words(text))) for _, text in notices]
+    known = sorted({w for words in sets for w in words})
+    step = max((len(_words(text)) for _, text in notices), default=1)
+    held = lambda words: F.array_intersect(words, F.array(*map(F.lit, known)).cast("array<string>"))
+
+    def passages(words: Column) -> Column:
+        """The known words of each passage, if the whole text holds enough of any notice."""
+        enough = lambda all_held: F.array(*[
+            F.size(F.array_intersect(all_held, F.array(*map(F.lit, notice)))) >= math.ceil(containment * len(notice) - 1e-9) for notice in sets
+        ])
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 2 * step - 1, F.lit(0)), F.lit(step))
+        return F.when(
+            F.array_contains(F.flatten(_bound(held(words), enough)), True),
+            F.transform(starts, lambda i: held(F.slice(words, i + 1, 3 * step))),
+        ).otherwise(F.array().cast("array<array<string>>"))
+
+    def summary(line: Column) -> Column:
         spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
         found = F.array(*[F.struct(F.lit(label).alias("label"), _places(line, phrase).alias("at")) for phrase, label in phrases.items()])
-        held = F.transform(F.split(lines, "\n"), lambda x: F.array_intersect(F.split(x, " "), F.array(*map(F.lit, known))))
         return F.struct(
             F.greatest(spaces - 1, F.lit(0)).cast("bigint").alias("n_words"),
             F.filter(found, lambda x: F.size(x["at"]) > 0).alias("found"),
-            F.filter(held, lambda x: F.size(x) >= fewest).alias("blocks"),
+            F.flatten(_bound(F.split(F.trim(line), " "), passages)).alias("blocks"),
         )
 
-    one_line = lambda lines: F.regexp_replace(F.concat(F.lit(" "), lines, F.lit(" ")), r"[ \n]+", " ")
-    found = F.flatten(_bound(_lines_of_words(F.col("text")), lambda lines: _bound(one_line(lines), lambda line: summary(lines, line))))
+    found = _bound(_line_of_words(F.col("text")), summary)
     rows = checkpoint(texts(docs).select("doc_id", F.inline(found)))
     similar = (
         notices_in_blocks(rows.select("doc_id", F.explode("blocks").alias("tokens")), notices, containment)

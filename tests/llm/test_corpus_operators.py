@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -156,12 +157,30 @@ def test_license_phrases_and_notices(docs, texts):
         starts, r = [i for i, _ in places], found[k]
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
         assert r.base_labels == ",".join(sorted({label for _, label in places}))
-        # Brute force: every line against every notice.
-        lines = [set(license_scan._words(x)) for x in (t or "").split("\n")]
-        similar = {label for label, n in license_scan.NOTICES for x in lines if len(set(license_scan._words(n)) & x) >= 0.9 * len(set(license_scan._words(n)))}
+        # Brute force: every run of words, across lines, against every notice.
+        run = 2 * max(len(license_scan._words(n)) for _, n in license_scan.NOTICES)
+        runs = [set(words[i : i + run]) for i in range(max(1, len(words) - run + 1))]
+        similar = {label for label, n in license_scan.NOTICES for x in runs if len(set(license_scan._words(n)) & x) >= 0.9 * len(set(license_scan._words(n)))}
         assert r.labels == ",".join(sorted(similar | {label for _, label in places}))
 
 
+@pytest.mark.parametrize("mark", ["", "# ", "REM "])
+def test_license_notices_wrapped_over_lines(spark, mark):
+    prose = random.Random(8)
+    rows, expected = [], {}
+    for i, (label, notice) in enumerate(license_scan.NOTICES):
+        for width in (20, 40, 80):
+            before, after = (" ".join(prose.choices(WORDS, k=prose.randint(0, 300))) for _ in range(2))
+            wrapped = "\n".join(mark + line for line in textwrap.wrap(notice, width))
+            rows.append((len(rows), f"{before}\n{wrapped}\n{after}"))
+            expected[rows[-1][0]] = label
+    # The words of a notice, but far apart.
+    rows.append((len(rows), (" " + " ".join(WORDS * 10) + "\n").join(license_scan.NOTICES[7][1].split())))
+    found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(label in found[k].labels.split(",") and found[k].score == 1 for k, label in expected.items())
+    assert (found[len(rows) - 1].labels, found[len(rows) - 1].score) == ("", 0)
+
+
 def test_bpe_is_that_of_the_library(docs, texts, vocabulary):
     from tokenizers import Tokenizer
 
