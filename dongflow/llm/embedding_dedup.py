@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -15,10 +15,12 @@ from dongflow.llm.components import connected_components
 from dongflow.llm.shared import checkpoint
 
 
+COARSE = "+"
+
+
 @dataclass
 class Leaf:
-    centre: np.ndarray
-    levels: int  # further splits, where the sample is too small to fit them
+    coarse: bool  # holds too many vectors, and the sample too few of them to fit further splits
 
 
 @dataclass
@@ -35,8 +37,6 @@ class Forest:
 
     trees: list[Split | Leaf]
     overlap: float
-    planes: np.ndarray
-    _paths: int = field(default=8)  # ways one vector may take through the unfitted splits of a tree
 
     @classmethod
     def fit(cls, sample: np.ndarray, rows: int, n_trees: int, leaf_rows: int, overlap: float, seed: int) -> Forest:
@@ -55,18 +55,15 @@ class Forest:
                         side = x @ plane
                         at = float(np.median(side))
                         below, above = x[side <= at + overlap], x[side >= at - overlap]
-                        if max(len(below), len(above)) <= 0.85 * len(x):
+                        if len(below) ** 2 + len(above) ** 2 <= 0.9 * len(x) ** 2:  # else the split saves no comparisons
                             return Split(plane, at, grow(below), grow(above))
-                return Leaf(x.mean(axis=0), 0)  # a crowd that planes do not part
-            return Leaf(x.mean(axis=0), max(0, math.ceil(math.log2(here / leaf_rows))) if here else 0)
+                return Leaf(coarse=False)  # a crowd that planes do not part
+            return Leaf(coarse=here > leaf_rows and len(sample) < rows)
 
-        trees = [grow(sample) for _ in range(n_trees)] if len(sample) else []
-        width = sample.shape[1] if sample.ndim == 2 else 0
-        planes = rng.normal(size=(64, width))
-        return cls(trees, overlap, planes / np.maximum(1e-12, np.linalg.norm(planes, axis=1, keepdims=True)))
+        return cls([grow(sample) for _ in range(n_trees)] if len(sample) else [Leaf(coarse=True)] * n_trees, overlap)
 
     def leaves(self, x: np.ndarray) -> list[list[str]]:
-        """The names of all leaves that hold each row of ``x``."""
+        """The names of all leaves that hold each row of ``x``; those of coarse leaves end in ``COARSE``."""
         found: list[list[str]] = [[] for _ in x]
 
         def visit(node: Split | Leaf, rows: np.ndarray, name: str) -> None:
@@ -77,13 +74,8 @@ class Forest:
                 visit(node.below, rows[side <= self.overlap], name + "0")
                 visit(node.above, rows[side >= -self.overlap], name + "1")
                 return
-            side = (x[rows] - node.centre) @ self.planes[: node.levels].T
-            for row, s in zip(rows, side):
-                names = [name + "."]
-                for d in s:
-                    both = abs(d) <= self.overlap and 2 * len(names) <= self._paths
-                    names = [n + bit for n in names for bit in ("01" if both else "1" if d > 0 else "0")]
-                found[row] += names
+            for row in rows:
+                found[row].append(name + (COARSE if node.coarse else "."))
 
         for i, tree in enumerate(self.trees):
             visit(tree, np.arange(len(x)), f"{i}:")
@@ -96,6 +88,27 @@ def unit_vectors(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def split_coarse_leaves(placed: DataFrame, leaf_rows: int, overlap: float) -> DataFrame:
+    """``placed`` with the leaves of a tree of its own in place of each coarse leaf.
+
+    Each tree is fitted on all vectors of its leaf. A coarse leaf has fewer than 16
+    vectors of the first sample, so it is a small part of the table, and a crowd of
+    copies in it is one too.
+    """
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        leaf, x = rows["leaf"].iloc[0], unit_vectors(rows["embedding"])
+        tree = Forest.fit(x, len(x), 1, leaf_rows, overlap, zlib.crc32(leaf.encode()))
+        return pd.DataFrame({"vec_id": rows["vec_id"], "finer": [[leaf + name for name in names] for names in tree.leaves(x)]})
+
+    coarse = lambda name: F.endswith(name, F.lit(COARSE))
+    members = placed.select("vec_id", "embedding", F.explode(F.filter("leaves", coarse)).alias("leaf"))
+    finer = members.groupBy("leaf").applyInPandas(split, "vec_id bigint, finer array<string>")
+    finer = finer.groupBy("vec_id").agg(F.flatten(F.collect_list("finer")).alias("finer"))
+    leaves = F.concat(F.filter("leaves", lambda name: ~coarse(name)), F.coalesce("finer", F.array().cast("array<string>")))
+    return placed.join(finer, "vec_id", "left").select("vec_id", "embedding", leaves.alias("leaves"))
+
+
 def compare_leaf(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links among the rows of one leaf: ``vec_id``, ``n_links`` and ``root``.
 
@@ -140,8 +153,8 @@ def near_duplicate_vectors(
     Each tree of the forest splits the vectors again and again on random planes, and
     vectors near a plane go to both sides. Vectors meet only inside leaves; each pair is
     checked there in double precision, so no link is wrong, and with several trees few
-    are missed. The planes are fitted on about ``sample_rows`` vectors; all vectors are
-    indexed. A leaf of more than ``block_rows`` vectors, such as a crowd of near copies,
+    are missed. The first planes are fitted on about ``sample_rows`` vectors; leaves that
+    are still too large are split by planes fitted on their own vectors. A leaf of more than ``block_rows`` vectors, such as a crowd of near copies,
     is compared in pairs of blocks by several tasks.
 
     Returns one row per ``vec_id``: ``n_links`` (other vectors linked directly),
@@ -171,6 +184,8 @@ def near_duplicate_vectors(
                 yield part[["vec_id", "embedding"]].assign(leaves=[[o + name for name in names] for o, names in zip(own, found)])
 
     placed = checkpoint(usable.mapInPandas(place, "vec_id bigint, embedding array<double>, leaves array<string>"))
+    if not placed.where(F.exists("leaves", lambda name: F.endswith(name, F.lit(COARSE)))).isEmpty():
+        placed = checkpoint(split_coarse_leaves(placed, leaf_rows, overlap))
     members = placed.select("vec_id", F.explode("leaves").alias("leaf"))
     crowds = checkpoint(members.groupBy("leaf").count().where(F.col("count") > 1).select("leaf", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")

@@ -288,6 +288,18 @@ def test_vector_links_and_groups(spark):
     assert np.mean([r.component_id == low[r.vec_id] and r.kept == (r.vec_id == low[r.vec_id]) for r in found]) >= 0.9
 
 
+@pytest.mark.parametrize("sample_rows", [100, 1])
+def test_vector_links_with_a_small_sample(spark, sample_rows):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(8000, 64))
+    x = np.concatenate([x, x[0] + rng.normal(size=(600, 64)) * 0.25])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+    crowd = x[8000:] / np.linalg.norm(x[8000:], axis=1, keepdims=True)
+    links = (crowd @ crowd.T >= 0.93).sum() - len(crowd)
+    found = embedding_dedup.near_duplicate_vectors(table, n_trees=2, leaf_rows=20, sample_rows=sample_rows).where("vec_id >= 8000")
+    assert found.agg(F.sum("n_links")).first()[0] >= 0.97 * links
+
+
 def test_empty_tables_give_empty_results(spark, empty, vocabulary):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
