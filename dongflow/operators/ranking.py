@@ -13,26 +13,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_desc(metric: str, tie_keys: Sequence[str], partition: Sequence[str] = ()) -> Column:
+def _descending(metric: str | Column, tie_keys: Sequence[str]) -> list[Column]:
+    value = F.col(metric) if isinstance(metric, str) else metric
+    return [value.desc_nulls_last(), *[F.col(k).asc() for k in tie_keys]]
+
+
+def rank_desc(metric: str | Column, tie_keys: Sequence[str], partition: Sequence[str] = ()) -> Column:
     """1, 2, ... by ``metric`` descending (NULLs last), ties by ``tie_keys`` ascending."""
-    w = Window.orderBy(F.col(metric).desc_nulls_last(), *[F.col(k).asc() for k in tie_keys])
-    if partition:
-        w = Window.partitionBy(*partition).orderBy(
-            F.col(metric).desc_nulls_last(), *[F.col(k).asc() for k in tie_keys]
-        )
+    order = _descending(metric, tie_keys)
+    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return F.row_number().over(w).cast("int")
 
 
-def top_k(df: DataFrame, metric: str, k: int, tie_keys: Sequence[str], rank_col: str = "rank") -> DataFrame:
+def top_k(df: DataFrame, metric: str | Column, k: int, tie_keys: Sequence[str], rank_col: str = "rank") -> DataFrame:
     """Rows with a non-NULL ``metric`` ranked globally, keeping rank <= k."""
-    ranked = df.where(F.col(metric).isNotNull()).withColumn(rank_col, rank_desc(metric, tie_keys))
+    value = F.col(metric) if isinstance(metric, str) else metric
+    ranked = df.where(value.isNotNull()).withColumn(rank_col, rank_desc(metric, tie_keys))
     return ranked.where(F.col(rank_col) <= k)
 
 
 def group_top_k(
     df: DataFrame,
     group: Sequence[str],
-    metric: str,
+    metric: str | Column,
     k: int,
     tie_keys: Sequence[str],
     rank_col: str = "rank",
@@ -42,10 +45,9 @@ def group_top_k(
     return ranked.where(F.col(rank_col) <= k)
 
 
-def ntile_desc(metric: str, n: int, tie_keys: Sequence[str]) -> Column:
+def ntile_desc(metric: str | Column, n: int, tie_keys: Sequence[str]) -> Column:
     """NTILE(n) over all rows by ``metric`` descending, NULLs last, ties by keys."""
-    w = Window.orderBy(F.col(metric).desc_nulls_last(), *[F.col(k).asc() for k in tie_keys])
-    return F.ntile(n).over(w).cast("int")
+    return F.ntile(n).over(Window.orderBy(*_descending(metric, tie_keys))).cast("int")
 
 
 def order_by_labels(df: DataFrame, column: str, labels: Sequence[str], *then: Column) -> DataFrame:

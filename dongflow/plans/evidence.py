@@ -15,8 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dongflow.functions.text import label_lookup
-from dongflow.operators.collect import sorted_distinct_join
+from dongflow.functions import comparable, label_lookup
+from dongflow.operators import rank_desc, sorted_distinct_join
 from dongflow.plans.marts import METRICS
 from dongflow.plans.questions import AVG_METRICS
 from dongflow.plans.services import top_service_lists
@@ -65,7 +65,7 @@ def dominant_band_by_score(mart: DataFrame) -> DataFrame:
         .where(F.col("_s").isNotNull())
     )
     return per_band.groupBy("dong_code").agg(
-        F.min_by(F.col("time_slot"), F.struct(-F.col("_s"), F.col("time_slot"))).alias(
+        F.min_by(F.col("time_slot"), F.struct(-comparable(F.col("_s")), F.col("time_slot"))).alias(
             "dominant_time_slot"
         )
     )
@@ -119,8 +119,7 @@ def _slot_rows(slot_pattern: DataFrame) -> DataFrame:
 
 def _type_rows(market_type: DataFrame, ranked: bool) -> DataFrame:
     if ranked:
-        w = Window.orderBy(F.col("avg_conversion_score").desc_nulls_last(), F.col("dong_code"))
-        rank = F.row_number().over(w).cast("int")
+        rank = rank_desc(comparable(F.col("avg_conversion_score")), ["dong_code"])
     else:
         rank = F.lit(None).cast("int")
     return market_type.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dongflow.functions import positive_ratio
+from dongflow.functions import comparable, positive_ratio
 from dongflow.functions.timecodes import NIGHT_BAND
 from dongflow.operators import group_top_k, ntile_desc, rank_desc, top_k
 from dongflow.plans.marts import METRICS
@@ -48,7 +48,7 @@ def top_metric(mart: DataFrame, metric: str, k: int = 20) -> DataFrame:
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}")
     ranked_col = f"avg_{metric}"
-    ranked = top_k(dong_summary(mart), ranked_col, k, ["dong_code"])
+    ranked = top_k(dong_summary(mart), comparable(F.col(ranked_col)), k, ["dong_code"])
     rest = [c for c in AVG_METRICS if c != ranked_col]
     return ranked.select("rank", "dong_code", "dong_name", ranked_col, *rest)
 
@@ -56,7 +56,7 @@ def top_metric(mart: DataFrame, metric: str, k: int = 20) -> DataFrame:
 def time_slot_pattern(mart: DataFrame, k: int = 20) -> DataFrame:
     """Per band, the k dongs with the highest mean conversion score."""
     summary = band_summary(mart).where(F.col("avg_conversion_score").isNotNull())
-    ranked = group_top_k(summary, ["time_slot"], "avg_conversion_score", k, ["dong_code"])
+    ranked = group_top_k(summary, ["time_slot"], comparable(F.col("avg_conversion_score")), k, ["dong_code"])
     rest = [c for c in AVG_METRICS if c != "avg_conversion_score"]
     return ranked.select(
         "time_slot", "rank", "dong_code", "dong_name", "avg_conversion_score", *rest
@@ -79,7 +79,7 @@ def dong_market_type(mart: DataFrame) -> DataFrame:
         "night_conversion_tile": "night_conversion_score",
     }
     tiled = summary.select(
-        "*", *[ntile_desc(src, 5, ["dong_code"]).alias(name) for name, src in tiles.items()]
+        "*", *[ntile_desc(comparable(F.col(src)), 5, ["dong_code"]).alias(name) for name, src in tiles.items()]
     )
     market_type = (
         F.when(F.col("night_conversion_tile") == 1, F.lit("night_type"))

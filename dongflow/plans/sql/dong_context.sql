@@ -13,7 +13,7 @@ services AS (
 bands AS (
     SELECT dong_code, time_slot AS dominant_time_slot FROM (
         SELECT dong_code, time_slot,
-               row_number() OVER (PARTITION BY dong_code ORDER BY s DESC, time_slot) AS rn
+               row_number() OVER (PARTITION BY dong_code ORDER BY round(s, 9) DESC, time_slot) AS rn
         FROM (SELECT dong_code, time_slot, avg(conversion_score) AS s
               FROM analysis_mart_quarter GROUP BY dong_code, time_slot) x
         WHERE s IS NOT NULL

@@ -12,11 +12,11 @@ WITH s AS (
 ),
 t AS (
     SELECT *,
-           CAST(ntile(5) OVER (ORDER BY avg_subway_inflow DESC NULLS LAST, dong_code) AS INTEGER) AS subway_inflow_tile,
-           CAST(ntile(5) OVER (ORDER BY avg_stay_index DESC NULLS LAST, dong_code) AS INTEGER) AS stay_index_tile,
-           CAST(ntile(5) OVER (ORDER BY avg_consumption_index DESC NULLS LAST, dong_code) AS INTEGER) AS consumption_index_tile,
-           CAST(ntile(5) OVER (ORDER BY avg_conversion_score DESC NULLS LAST, dong_code) AS INTEGER) AS conversion_score_tile,
-           CAST(ntile(5) OVER (ORDER BY night_conversion_score DESC NULLS LAST, dong_code) AS INTEGER) AS night_conversion_tile
+           CAST(ntile(5) OVER (ORDER BY round(avg_subway_inflow, 9) DESC NULLS LAST, dong_code) AS INTEGER) AS subway_inflow_tile,
+           CAST(ntile(5) OVER (ORDER BY round(avg_stay_index, 9) DESC NULLS LAST, dong_code) AS INTEGER) AS stay_index_tile,
+           CAST(ntile(5) OVER (ORDER BY round(avg_consumption_index, 9) DESC NULLS LAST, dong_code) AS INTEGER) AS consumption_index_tile,
+           CAST(ntile(5) OVER (ORDER BY round(avg_conversion_score, 9) DESC NULLS LAST, dong_code) AS INTEGER) AS conversion_score_tile,
+           CAST(ntile(5) OVER (ORDER BY round(night_conversion_score, 9) DESC NULLS LAST, dong_code) AS INTEGER) AS night_conversion_tile
     FROM s
 )
 SELECT dong_code, dong_name,

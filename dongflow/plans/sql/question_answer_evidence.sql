@@ -26,7 +26,7 @@ WITH rows AS (
     FROM time_slot_pattern WHERE rank <= 10
     UNION ALL
     SELECT 'Q7', 'dong_market_type',
-           CAST(row_number() OVER (ORDER BY avg_conversion_score DESC NULLS LAST, dong_code) AS INTEGER),
+           CAST(row_number() OVER (ORDER BY round(avg_conversion_score, 9) DESC NULLS LAST, dong_code) AS INTEGER),
            '', dong_code, dong_name, market_type, avg_conversion_score,
            avg_subway_inflow, avg_living_population, avg_stay_index, avg_consumption_index, avg_conversion_score
     FROM dong_market_type

@@ -1,7 +1,7 @@
 -- needs: analysis_mart_quarter
 SELECT * FROM (
     SELECT time_slot,
-           CAST(row_number() OVER (PARTITION BY time_slot ORDER BY avg_conversion_score DESC, dong_code) AS INTEGER) AS rank,
+           CAST(row_number() OVER (PARTITION BY time_slot ORDER BY round(avg_conversion_score, 9) DESC, dong_code) AS INTEGER) AS rank,
            dong_code, dong_name, avg_conversion_score, avg_subway_inflow, avg_living_population,
            avg_stay_index, avg_consumption_index
     FROM (

@@ -1,6 +1,6 @@
 -- needs: dong_summary
 SELECT * FROM (
-    SELECT CAST(row_number() OVER (ORDER BY avg_conversion_score DESC, dong_code) AS INTEGER) AS rank,
+    SELECT CAST(row_number() OVER (ORDER BY round(avg_conversion_score, 9) DESC, dong_code) AS INTEGER) AS rank,
            dong_code, dong_name, avg_conversion_score, avg_subway_inflow, avg_living_population, avg_stay_index, avg_consumption_index
     FROM dong_summary
     WHERE avg_conversion_score IS NOT NULL

@@ -1,6 +1,6 @@
 -- needs: dong_summary
 SELECT * FROM (
-    SELECT CAST(row_number() OVER (ORDER BY avg_living_population DESC, dong_code) AS INTEGER) AS rank,
+    SELECT CAST(row_number() OVER (ORDER BY round(avg_living_population, 9) DESC, dong_code) AS INTEGER) AS rank,
            dong_code, dong_name, avg_living_population, avg_subway_inflow, avg_stay_index, avg_consumption_index, avg_conversion_score
     FROM dong_summary
     WHERE avg_living_population IS NOT NULL

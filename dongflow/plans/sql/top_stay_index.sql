@@ -1,6 +1,6 @@
 -- needs: dong_summary
 SELECT * FROM (
-    SELECT CAST(row_number() OVER (ORDER BY avg_stay_index DESC, dong_code) AS INTEGER) AS rank,
+    SELECT CAST(row_number() OVER (ORDER BY round(avg_stay_index, 9) DESC, dong_code) AS INTEGER) AS rank,
            dong_code, dong_name, avg_stay_index, avg_subway_inflow, avg_living_population, avg_consumption_index, avg_conversion_score
     FROM dong_summary
     WHERE avg_stay_index IS NOT NULL

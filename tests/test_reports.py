@@ -100,3 +100,21 @@ def test_station_mapping_agreement_counts_every_case(spark):
     assert l1.agreement_rate == 0.25
     assert (l2.stations, l2.agree, l2.unassigned) == (2, 1, 1)
     assert l2.agreement_rate == 0.5
+
+
+def test_scores_equal_but_for_their_last_digits_tie(spark):
+    from dongflow.plans import evidence, questions
+
+    # Made-up mart rows: both bands of dong 1 have a mean score of 1.5, and dong 2 has the same, but for the last digits.
+    mart = spark.createDataFrame(
+        [("1", "14_17", 1.4999999999999916), ("1", "21_24", 1.5000000000000138), ("2", "14_17", 1.5000000000000299)],
+        "dong_code string, time_slot string, conversion_score double",
+    )
+    bands = {r.dong_code: r.dominant_time_slot for r in evidence.dominant_band_by_score(mart).collect()}
+    assert bands == {"1": "14_17", "2": "14_17"}
+    for other in ("subway_inflow", "living_population", "stay_index", "consumption_index"):
+        mart = mart.withColumn(other, F.lit(1.0))
+    mart = mart.withColumn("dong_name", F.lit("동"))
+    assert [(r.rank, r.dong_code) for r in questions.top_metric(mart, "conversion_score").orderBy("rank").collect()] == [(1, "1"), (2, "2")]
+    slots = questions.time_slot_pattern(mart).where("time_slot = '14_17'").orderBy("rank").collect()
+    assert [r.dong_code for r in slots] == ["1", "2"]
