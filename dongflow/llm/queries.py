@@ -1,6 +1,6 @@
 """The corpus operators over a folder of tables, as functions of ``(spark, folder)``.
 
-``folder`` holds ``documents``, ``labels`` and ``embeddings`` as ``<table>.parquet``. Results
+``folder`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as ``<table>.parquet``. Results
 carry digests in place of texts and ids. Vocabulary files come from the folder that
 the environment variable ``TOKENIZER_DIR`` names.
 """
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from dongflow.llm import (
     bpe,
+    collocations,
     embedding_dedup,
     exact_dedup,
+    importance,
     language_id,
     license_scan,
     line_dedup,
+    mixing,
     packing,
     quality,
     simhash,
@@ -97,3 +100,22 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     target = token_files.new_folder(spark)
     files = token_files.write_token_files(_table(spark, folder, "documents"), target, vocabulary())
     return token_files.read_token_files(files, target)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts and its rank if drawn."""
+    drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of all sources takes of every document; sources weigh 3, 1 and 2 in turn."""
+    docs = _table(spark, folder, "documents")
+    sources = sorted((r.source for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s or ""))
+    mixed = mixing.mix_sources(docs, {s: (3, 1, 2)[i % 3] for i, s in enumerate(sources)}, percent=150, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "places")
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most beyond chance."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=100, longest=5, top=2000)
