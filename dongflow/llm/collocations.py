@@ -29,8 +29,9 @@ from dongflow.llm.shared import checkpoint
 _END = b"\xff"
 _BYTES = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else 0x20 if c == 0x09 else c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 
-#: Texts counted together, in bytes.
-_CHUNK = 16 << 20
+#: Words that a task counts together, and those it looks up at once.
+_CHUNK = 6_000_000
+_BLOCK = 1 << 19
 
 #: A phrase with more than this part of all words has its stripe split over several tasks.
 _WIDE = 1000
@@ -79,36 +80,54 @@ def _bit(phrases: np.ndarray, longs: int) -> np.ndarray:
     return (phrases * _FACTOR >> np.uint64(20)) % np.uint64(64 * longs)
 
 
-def _count_stripes(lang: str, texts: list[bytes], length: int, frequent: FrequentPhrases) -> pa.RecordBatch:
-    """The stripes of phrases of ``length - 1`` words in some texts of one language."""
-    ids: defaultdict = defaultdict()
-    ids.default_factory = ids.__len__
-    end = ids[_END]
-    split = _END.join(texts).translate(_BYTES).replace(_END, b" \xff ").split(b" ")
-    words = np.fromiter((ids[w] for w in split if w), "int64")
-    del split
-    vocabulary = pa.array(list(ids), pa.binary())
-    hashes = _word_hashes(ids)
-
-    starts = np.flatnonzero(words != end)
-    for i in range(1, length):
-        starts = starts[starts < len(words) - i]
-        starts = starts[words[starts + i] != end]
-    phrase = np.full(len(starts), _language_hash(lang))
-    rest = phrase.copy()
-    for i in range(length - 1):
-        phrase = _extend(phrase, hashes[words[starts + i]])
-        rest = _extend(rest, hashes[words[starts + i + 1]])
-    if length > 1:
-        kept = frequent.known(phrase) & frequent.known(rest)
-        starts, phrase = starts[kept], phrase[kept]
+class _Words:
+    """The words of texts of one language, as places in a vocabulary; 0 ends a piece."""
+
+    def __init__(self):
+        self.ids: defaultdict = defaultdict()
+        self.ids.default_factory = self.ids.__len__
+        self.ids[_END]
+        self.texts: list[np.ndarray] = []
+
+    def add(self, text: bytes) -> int:
+        split = text.translate(_BYTES).replace(_END, b" \xff ").split(b" ")
+        split.append(_END)
+        self.texts.append(np.fromiter((self.ids[w] for w in split if w), "int32"))
+        return len(self.texts[-1])
+
+
+def _starts(words: np.ndarray, hashes: np.ndarray, lang: str, length: int, frequent: FrequentPhrases) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of ``length`` words with frequent parts start, and the hash of each without its last word."""
+    found = []
+    for low in range(0, max(1, len(words) - length + 1), _BLOCK):
+        starts = np.arange(low, min(low + _BLOCK, len(words) - length + 1))
+        for i in range(length):
+            starts = starts[words[starts + i] != 0]
+        phrase = np.full(len(starts), _language_hash(lang))
+        if length > 1:
+            rest = phrase.copy()
+            for i in range(length - 1):
+                phrase = _extend(phrase, hashes[words[starts + i]])
+                rest = _extend(rest, hashes[words[starts + i + 1]])
+            kept = frequent.known(phrase) & frequent.known(rest)
+            starts, phrase = starts[kept], phrase[kept]
+        found.append((starts, phrase))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _count_stripes(lang: str, read: _Words, length: int, frequent: FrequentPhrases) -> pa.RecordBatch:
+    """The stripes of phrases of ``length - 1`` words in texts of one language."""
+    words, size = np.concatenate(read.texts), len(read.ids)
+    vocabulary = pa.array(list(read.ids), pa.binary())
+    hashes = _word_hashes(read.ids)
+    starts, phrase = _starts(words, hashes, lang, length, frequent)
 
     first = np.zeros(len(starts), "int64")
     for i in range(length - 1):
-        first = np.unique(first * len(ids) + words[starts + i], return_inverse=True)[1]
+        first = np.unique(first * size + words[starts + i], return_inverse=True)[1]
+    entries, where, counts = np.unique(first * size + words[starts + length - 1], return_index=True, return_counts=True)
+    first, starts = first[where], starts[where]
     last = words[starts + length - 1]
-    entries, where, counts = np.unique(first * len(ids) + last, return_index=True, return_counts=True)
-    first, last, starts = first[where], last[where], starts[where]
     part = (hashes[last] % frequent.parts_of(phrase[where])).astype("int64")
     order = np.lexsort((part, first))
     first, last, part, starts, counts = first[order], last[order], part[order], starts[order], counts[order]
@@ -120,7 +139,7 @@ def _count_stripes(lang: str, texts: list[bytes], length: int, frequent: Frequen
     return pa.RecordBatch.from_arrays(
         [
             pa.array([lang] * len(new), pa.string()), prefix.cast(pa.string()), pa.array(part[new], pa.int32()),
-            pa.ListArray.from_arrays(offsets, vocabulary.take(pa.array(last)).cast(pa.string())), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
+            pa.ListArray.from_arrays(offsets, vocabulary.take(pa.array(last)).cast(pa.string())), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
         ],
         ["lang", "prefix", "part", "next", "counts"],
     )
@@ -130,19 +149,18 @@ def extensions(documents: DataFrame, length: int, frequent: FrequentPhrases) ->
     """``lang``, ``prefix``, ``next`` and ``f`` of phrases of ``length`` words whose parts are frequent."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: defaultdict = defaultdict(list)
+        waiting: defaultdict = defaultdict(_Words)
         size = 0
         for batch in batches:
-            for lang, text in zip(batch.column("lang"), batch.column("text").cast(pa.binary())):
-                waiting[lang.as_py()].append(text.as_py())
-                size += len(waiting[lang.as_py()][-1])
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
+                size += waiting[lang].add(text.as_py())
                 if size >= _CHUNK:
-                    yield from (_count_stripes(lang, texts, length, frequent) for lang, texts in waiting.items())
+                    yield from (_count_stripes(lang, read, length, frequent) for lang, read in waiting.items())
                     waiting.clear()
                     size = 0
-        yield from (_count_stripes(lang, texts, length, frequent) for lang, texts in waiting.items())
+        yield from (_count_stripes(lang, read, length, frequent) for lang, read in waiting.items())
 
-    stripes = documents.mapInArrow(count, "lang string, prefix string, part int, next array<string>, counts array<bigint>")
+    stripes = documents.mapInArrow(count, "lang string, prefix string, part int, next array<string>, counts array<int>")
     merged = stripes.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "counts")))
     return merged.groupBy("lang", "prefix", "part", "next").agg(F.sum("counts").alias("f")).drop("part")
 

@@ -141,9 +141,10 @@ def _collocations(rows, least, longest, covered, top):
     return [(lang, i + 1, p.decode(), -a, left, right, n, -s) for lang, rest in found.items() for i, (s, a, p, left, right, n) in enumerate(sorted(rest)[:top])]
 
 
-@pytest.mark.parametrize("least, longest, covered, top, chunk", [(3, 5, 100, 2000, 16 << 20), (2, 3, 60, 7, 500)])
+@pytest.mark.parametrize("least, longest, covered, top, chunk", [(3, 5, 100, 2000, 6_000_000), (2, 3, 60, 7, 100)])
 def test_collocations_equal_brute_force(monkeypatch, docs, rows, least, longest, covered, top, chunk):
     monkeypatch.setattr(collocations, "_CHUNK", chunk)
+    monkeypatch.setattr(collocations, "_BLOCK", chunk)
     found = collocations.collocations(docs, least, longest, covered, top).collect()
     assert sorted(map(tuple, found)) == sorted(_collocations(rows, least, longest, covered, top))
 
