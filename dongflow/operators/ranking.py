@@ -25,6 +25,16 @@ def rank_desc(metric: str | Column, tie_keys: Sequence[str], partition: Sequence
     return F.row_number().over(w).cast("int")
 
 
+def mean_rank(value: str, partition: Sequence[str]) -> Column:
+    """Rank by ``value`` ascending within ``partition``; equal values share the mean of their ranks.
+
+    Values are compared to twelve digits, so that sums added in another order still tie.
+    """
+    same = F.format_string("%.11e", F.col(value).cast("double")).cast("double")
+    below = F.rank().over(Window.partitionBy(*partition).orderBy(same))
+    return below + (F.count(F.lit(1)).over(Window.partitionBy(*partition, same)) - 1) / 2
+
+
 def top_k(df: DataFrame, metric: str | Column, k: int, tie_keys: Sequence[str], rank_col: str = "rank") -> DataFrame:
     """Rows with a non-NULL ``metric`` ranked globally, keeping rank <= k."""
     value = F.col(metric) if isinstance(metric, str) else metric
@@ -50,10 +60,15 @@ def ntile_desc(metric: str | Column, n: int, tie_keys: Sequence[str]) -> Column:
     return F.ntile(n).over(Window.orderBy(*_descending(metric, tie_keys))).cast("int")
 
 
+def label_position(column: str, labels: Sequence[str]) -> Column:
+    """The position of ``column`` in ``labels``, from 1; NULL for NULLs and values not listed."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(column))
+    return F.when(pos > 0, pos)
+
+
 def order_by_labels(df: DataFrame, column: str, labels: Sequence[str], *then: Column) -> DataFrame:
     """Rows ordered by the position of ``column`` in ``labels``, then by ``then``.
 
     Values not in ``labels`` and NULLs come after all listed labels.
     """
-    pos = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(column))
-    return df.orderBy(F.when(pos > 0, pos).asc_nulls_last(), *then)
+    return df.orderBy(label_position(column, labels).asc_nulls_last(), *then)

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dongflow.functions import (
     iso_date,
     lenient_double,
     lenient_long,
+    quarter_from_code,
     strict_compact_date,
     strip_ws,
     trim_spaces,
@@ -153,15 +154,41 @@ def duplicate_delivery_report(feeds) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def raw_delivery_calendar(spark: SparkSession) -> DataFrame:
+    """What has arrived per registered raw delivery and period, and how many days are missing.
+
+    Reads the tables of :data:`dongflow.sources.csv_feeds.DELIVERY_TABLES` by name. Daily feeds
+    are counted per month, sales per quarter, the rest as a whole; rows without a readable date
+    or quarter are ``undated``. Days are grouped before months, so no set of dates is kept.
+    """
+    daily = {"raw_people": strict_compact_date("base_date_id"), "raw_subway": iso_date("transport_date")}
+    parts = []
+    for name, date in daily.items():
+        days = spark.table(name).groupBy(date.alias("day")).agg(F.count("*").alias("rows"))
+        months = days.groupBy(F.trunc("day", "month").alias("month")).agg(F.sum("rows").alias("rows"), F.count("day").cast("int").alias("days"))
+        present = F.when(F.col("month").isNotNull(), F.col("days"))
+        parts.append(months.select(
+            F.lit(name).alias("table_name"), F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("undated")).alias("period"), "rows",
+            present.alias("days_present"), (F.dayofmonth(F.last_day("month")) - present).alias("days_missing"),
+        ))
+    quarter = quarter_from_code("quarter_code_raw")
+    others = {"raw_market_sales": F.when(quarter.rlike("^[0-9]{4}Q[1-4]$"), quarter).otherwise("undated")}
+    for name in ("raw_market_sales", "raw_market_area", "raw_station_master", "raw_station_dong_mapping"):
+        counted = spark.table(name).groupBy(others.get(name, F.lit("all")).alias("period")).agg(F.count("*").alias("rows"))
+        unknown = F.lit(None).cast("int")
+        parts.append(counted.select(F.lit(name).alias("table_name"), "period", "rows", unknown.alias("days_present"), unknown.alias("days_missing")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def unmapped_inflow_audit(subway: DataFrame, station_bridge: DataFrame, station_list: DataFrame) -> DataFrame:
-    """Alighting rows whose (station, line) has no dong in the station bridge."""
+    """Alightings whose (station, line) has no dong in the station bridge, summed before the join."""
     alight = subway.where(F.col("boarding_type") == F.lit(ALIGHTING))
     keys = ["station_name", "line_name"]
-    lost = alight.join(station_bridge.select(*keys), keys, "left_anti")
-    per_pair = lost.groupBy(*keys).agg(
+    sums = alight.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("passenger_count"), F.lit(0).cast("bigint")).alias("passengers"),
     )
+    per_pair = sums.join(station_bridge.select(*keys), keys, "left_anti")
     listed = station_list.select(
         trim_spaces("station_name").alias("station_name"),
         trim_spaces("line_name").alias("line_name"),

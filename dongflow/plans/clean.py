@@ -52,19 +52,29 @@ def clean_market_area(market_areas: DataFrame) -> DataFrame:
     )
 
 
-def clean_people(living_people: DataFrame, market_area: DataFrame) -> DataFrame:
-    """Typed hourly population, only for dongs that have at least one market.
-
-    The market filter is a left semi join, so it never multiplies rows.
-    """
-    typed = living_people.select(
+def typed_people(living_people: DataFrame) -> DataFrame:
+    """Typed hourly population of all dongs; rows without a date or a dong are dropped."""
+    return living_people.select(
         strict_compact_date("base_date_id").alias("base_date"),
         F.lpad(F.col("hour_code"), 2, "0").alias("time_slot"),
         F.col("dong_code"),
         lenient_double("total_living_population").alias("living_population"),
     ).where(F.col("base_date").isNotNull() & F.col("dong_code").isNotNull())
-    codes = market_area.select("dong_code").distinct()
-    return typed.join(codes, "dong_code", "left_semi").select(
+
+
+def _in_market_dongs(rows: DataFrame, market_area: DataFrame) -> DataFrame:
+    """Rows of dongs that have a market; a left semi join, so rows never multiply."""
+    return rows.join(market_area.select("dong_code").distinct(), "dong_code", "left_semi")
+
+
+def people_lines(living_people: DataFrame, market_area: DataFrame) -> DataFrame:
+    """Raw population rows that the clean layer keeps, with all their columns."""
+    return _in_market_dongs(living_people.where(strict_compact_date("base_date_id").isNotNull()), market_area)
+
+
+def clean_people(living_people: DataFrame, market_area: DataFrame) -> DataFrame:
+    """Typed hourly population, only for dongs that have at least one market."""
+    return _in_market_dongs(typed_people(living_people), market_area).select(
         "base_date", "time_slot", "dong_code", "living_population"
     )
 

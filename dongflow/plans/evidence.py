@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dongflow.functions import comparable, label_lookup
-from dongflow.operators import rank_desc, sorted_distinct_join
+from dongflow.operators import label_position, rank_desc, sorted_distinct_join
 from dongflow.plans.marts import METRICS
 from dongflow.plans.questions import AVG_METRICS
 from dongflow.plans.services import top_service_lists
@@ -31,6 +31,9 @@ MARKET_TYPE_LABELS = {
     "general_type": "일반형",
 }
 
+# Order in which figures draw the type labels.
+FIGURE_LABELS = ("야간형", "종합형", "소비전환형", "유입형", "체류형", "일반형")
+
 # Question numbers of the five metric rankings, in order.
 METRIC_QUESTIONS = tuple(zip(("Q1", "Q2", "Q3", "Q4", "Q5"), METRICS))
 
@@ -281,6 +284,22 @@ def market_type_counts(evidence: DataFrame) -> DataFrame:
     )
 
 
+def report_figure_data(evidence: DataFrame, n: int = 10) -> DataFrame:
+    """All bars of the seven report figures, numbered in drawing order per question.
+
+    Q1 to Q5 draw their ranks 1 to ``n`` upwards, the lowest first; Q6 draws the best dong of
+    each band; Q7 draws the number of dongs per type in the fixed order of labels.
+    """
+    columns = ["question_no", "category", "dong_name", "value"]
+    top = question_top10(evidence, n).select("question_no", F.col("dong_name").alias("category"), "dong_name", F.col("metric_value").alias("value"), (-F.col("rank")).alias("_first"), F.lit("").alias("_then"))
+    slots = time_slot_winners(evidence).select("question_no", F.col("time_slot").alias("category"), "dong_name", F.col("metric_value").alias("value"), F.lit(0).alias("_first"), F.col("time_slot").alias("_then"))
+    types = evidence.where("question_no = 'Q7'").groupBy("question_no", F.col("market_type_label").alias("category")).agg(F.count("*").cast("double").alias("value"))
+    types = types.select("*", F.lit(None).cast("string").alias("dong_name"), F.coalesce(label_position("category", FIGURE_LABELS), F.lit(len(FIGURE_LABELS) + 1)).alias("_first"), F.col("category").alias("_then"))
+    bars = top.unionByName(slots).unionByName(types)
+    position = F.row_number().over(Window.partitionBy("question_no").orderBy("_first", "_then", "value"))
+    return bars.select(*columns, position.alias("position")).select("question_no", "position", *columns[1:]).orderBy("question_no", "position")
+
+
 def evidence_variant_diff(sql_evidence: DataFrame, results_evidence: DataFrame) -> DataFrame:
     """Keys where the two evidence variants disagree on rank or dominant band."""
     keys = ["question_no", "time_slot", "dong_code"]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dongflow.plans import evidence, services
+from dongflow.plans import evidence, marts, services, stations
 from dongflow.plans.layers import LAYER_TABLES, Layers
 from dongflow.plans.results import RESULT_TABLES, Results, labeled_evidence_from
 from dongflow.sources import runs, storage
@@ -68,6 +68,32 @@ def stored_layers(spark: SparkSession, job_root: str, feeds_folder: str | None =
     return Layers(Feeds(spark, feeds_folder), **tables)
 
 
+def store_station_mapping(feeds: Feeds, mapping_root: str) -> None:
+    """Write the station mapping, completed from the dong polygons, as a new run under ``mapping_root``."""
+    by_reply = stations.stations_by_reply(feeds.station_list, feeds.geocode_replies)
+    by_shape = stations.station_dong_by_shape(feeds.station_list, feeds.dong_shapes)
+    run_id, run_dir = runs.start_run(feeds.spark, mapping_root)
+    stations.completed_mapping(by_reply, by_shape).write.parquet(f"{run_dir}/station_dong_mapping")
+    runs.complete_run(feeds.spark, mapping_root, run_id)
+
+
+def inflow_from_stored_mapping(subway_riders: DataFrame, mapping_root: str, job_root: str) -> DataFrame:
+    """Prepare subway inflow per dong with the newest stored station mapping alone.
+
+    Fails, writing nothing, when no mapping is stored or the stored one is empty. Returns the
+    inflow table as written.
+    """
+    spark = subway_riders.sparkSession
+    mapping = spark.read.parquet(f"{runs.latest_run(spark, mapping_root)}/station_dong_mapping")
+    if mapping.isEmpty():
+        raise RuntimeError(f"the station mapping stored under {mapping_root} is empty; no inflow is written")
+    inflow = marts.subway_by_dong_time_from_raw(subway_riders, marts.station_dong_bridge(mapping))
+    run_id, run_dir = runs.start_run(spark, job_root)
+    inflow.write.parquet(f"{run_dir}/subway_by_dong_time")
+    runs.complete_run(spark, job_root, run_id)
+    return spark.read.parquet(f"{run_dir}/subway_by_dong_time")
+
+
 def analysis_results(spark: SparkSession, layers: Layers, job_root: str) -> DataFrame:
     """The thirteen results, each written as a headed CSV folder; returns row counts."""
     run_id, run_dir = runs.start_run(spark, job_root)

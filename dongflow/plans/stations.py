@@ -124,11 +124,8 @@ def _latest_ok_status_replies(geocode_replies: DataFrame) -> DataFrame:
     )
 
 
-def station_dong_mapping(station_list: DataFrame, geocode_replies: DataFrame) -> DataFrame:
-    """Each station with coordinates, mapped to the dong of its latest good reply.
-
-    Evaluation fails when no station is mapped.
-    """
+def stations_by_reply(station_list: DataFrame, geocode_replies: DataFrame) -> DataFrame:
+    """Each station with coordinates, mapped to the dong of its latest good reply."""
     stations = chosen_stations(station_list).where(
         ~is_blank("lat_text") & ~is_blank("lon_text")
     )
@@ -141,7 +138,7 @@ def station_dong_mapping(station_list: DataFrame, geocode_replies: DataFrame) ->
         & (stations.lat_text == replies.request_y),
         "inner",
     ).where(replies.outcome == F.lit("ok"))
-    mapping = matched.select(
+    return matched.select(
         stations.station_name,
         stations.line_name,
         lenient_double("lat_text").alias("latitude"),
@@ -150,9 +147,20 @@ def station_dong_mapping(station_list: DataFrame, geocode_replies: DataFrame) ->
         replies.dong_name,
         F.lit(REPLY_SOURCE).alias("source"),
     )
+
+
+def station_dong_mapping(station_list: DataFrame, geocode_replies: DataFrame) -> DataFrame:
+    """:func:`stations_by_reply`, but evaluation fails when no station is mapped."""
+    mapping = stations_by_reply(station_list, geocode_replies)
     return fail_if_empty(mapping, "station_dong_mapping: no station could be mapped to a dong")
 
 
+def completed_mapping(by_reply: DataFrame, by_shape: DataFrame) -> DataFrame:
+    """The reply-based mapping, and from the polygons those stations that it lacks."""
+    keys = ["station_name", "line_name"]
+    return by_reply.unionByName(by_shape.join(by_reply.select(*keys), keys, "left_anti"))
+
+
 def station_dong_by_shape(
     station_list: DataFrame, dong_shapes: DataFrame, cell_size: float = 0.01
 ) -> DataFrame:

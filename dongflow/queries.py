@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dongflow.plans import audits, evidence, services, stations
+from dongflow.plans import audits, comparisons, evidence, quarantine, services, stations
 from dongflow.plans.layers import Layers
 from dongflow.plans.results import Results, as_read_back, labeled_evidence_from
 from dongflow.sources.feeds import Feeds
@@ -218,6 +218,33 @@ def evidence_variant_diff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def report_figure_data(spark: SparkSession, folder: str) -> DataFrame:
+    return evidence.report_figure_data(labeled_evidence(spark, folder))
+
+
+# --- comparisons between signals, quarters, districts and ages -----------------------
+
+
+def signal_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.signal_agreement(layers_for(spark, folder).analysis_mart_quarter)
+
+
+def quarterly_rank_movement(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.quarterly_rank_movement(layers_for(spark, folder).analysis_mart_quarter)
+
+
+def district_signal_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    L = layers_for(spark, folder)
+    return comparisons.district_signal_rollup(
+        L.feeds.living_people, L.subway_by_dong_time, L.clean_market_sales, L.market_dong_bridge, L.feeds.market_areas
+    )
+
+
+def age_stay_spend_mix(spark: SparkSession, folder: str) -> DataFrame:
+    L = layers_for(spark, folder)
+    return comparisons.age_stay_spend_mix(L.feeds.living_people, L.feeds.market_sales, L.clean_market_area, L.market_dong_bridge)
+
+
 # --- audits ---------------------------------------------------------------------
 
 
@@ -225,6 +252,10 @@ def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.raw_quality_report(Feeds(spark, folder))
 
 
+def raw_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine.quarantine_rows(Feeds(spark, folder), _job_root(spark, "raw_row_quarantine"))
+
+
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_delivery_report(Feeds(spark, folder))
 
@@ -275,6 +306,15 @@ def preprocess_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.preprocess_marts(spark, folder, _job_root(spark, "preprocess_marts"))
 
 
+def inflow_from_stored_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import jobs
+
+    feeds = Feeds(spark, folder)
+    root = _job_root(spark, "inflow_from_stored_mapping")
+    jobs.store_station_mapping(feeds, f"{root}/mapping")
+    return jobs.inflow_from_stored_mapping(feeds.subway_riders, f"{root}/mapping", f"{root}/inflow")
+
+
 def analysis_results(spark: SparkSession, folder: str) -> DataFrame:
     from dongflow.plans import jobs
 

@@ -31,6 +31,20 @@ RAW_CSV_OPTIONS = {
 }
 
 
+# Catalog names of the raw deliveries and the feed whose columns each has.
+DELIVERY_TABLES = {
+    "raw_people": "living_people",
+    "raw_subway": "subway_riders",
+    "raw_market_sales": "market_sales",
+    "raw_market_area": "market_areas",
+    "raw_station_master": "station_list",
+    "raw_station_dong_mapping": None,
+}
+
+# Columns of a delivered station mapping, which is no feed of its own.
+MAPPING_SCHEMA = "station_name string, line_name string, latitude string, longitude string, dong_code string, dong_name string, source string"
+
+
 def parse_header(line: str) -> list[str]:
     """Column names of a CSV header line (BOM and quotes removed)."""
     return next(csv.reader(io.StringIO(line.lstrip("﻿"))))
@@ -88,17 +102,19 @@ def _python_codec(java_charset: str) -> str:
 
 
 def register_csv_table(
-    spark: SparkSession, name: str, folder: str, schema: str, encoding: str = "UTF-8"
+    spark: SparkSession, name: str, folder: str, schema: str, encoding: str = "UTF-8", line_breaks: bool = False
 ) -> DataFrame:
     """Register a folder of headed CSV files as the catalog table ``name``.
 
     Columns are taken by position under the declared ``schema`` (DDL) and the
     header line of every file is skipped, so SQL can scan the delivery by
     name (``SELECT ... FROM name``). The table is external: dropping or
-    re-registering it never touches the files. Returns a scan of the table.
+    re-registering it never touches the files. With ``line_breaks``, quoted
+    values may hold line breaks, and a file is then read by a single task.
+    Returns a scan of the table.
     """
     struct = spark.createDataFrame([], schema).schema
-    options = {k: v for k, v in RAW_CSV_OPTIONS.items() if k != "mode"}
+    options = {k: v for k, v in RAW_CSV_OPTIONS.items() if k != "mode"} | {"multiLine": str(line_breaks).lower()}
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(
         name, path=folder, source="csv", schema=struct, enforceSchema="true", encoding=encoding, **options
@@ -117,3 +133,14 @@ def register_raw_feeds(spark: SparkSession, folders: dict[str, str], encoding: s
         name: register_csv_table(spark, name, folder, FEED_SCHEMAS[name], encoding)
         for name, folder in folders.items()
     }
+
+
+def register_deliveries(spark: SparkSession, folders: dict[str, str]) -> None:
+    """Register the six raw deliveries (name in :data:`DELIVERY_TABLES` -> CSV folder) as tables.
+
+    Quoted values may hold line breaks. A table of the same name is replaced.
+    """
+    from dongflow.sources.feeds import FEED_SCHEMAS
+
+    for name, feed in DELIVERY_TABLES.items():
+        register_csv_table(spark, name, folders[name], FEED_SCHEMAS[feed] if feed else MAPPING_SCHEMA, line_breaks=True)
