@@ -1,79 +1,81 @@
 """ZIP archives of headed CSV members read as one table.
 
-Archives are listed by Spark (``binaryFile``) and opened on the executors with
-``mapInArrow``: every member whose name ends in ``.csv`` is parsed with
-Arrow's CSV reader into text columns, matched by header name, and streamed
-out in record batches. Each archive is read by exactly one task, so no member
-is read twice and none is skipped.
+Spark lists the archives, tasks read their directories, and every member whose name ends in
+``.csv`` is then streamed by a task of its own: unpacked and parsed block by block, with columns
+matched by header name. Neither an archive nor a member is ever held in memory whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from dongflow.sources.storage import file_names, open_on_executor
 
-def read_zipped_csv(
-    spark: SparkSession, folder: str, columns: Sequence[str], glob: str = "*.zip"
-) -> DataFrame:
+#: Bytes of a member parsed at once; no line may be longer.
+BLOCK = 8 << 20
+
+#: Size of an archive without members.
+_EMPTY = 22
+
+
+def list_members(spark: SparkSession, folder: str, glob: str = "*.zip") -> DataFrame:
+    """``path`` and ``member`` of every CSV file in the archives under ``folder``."""
+
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zipfile
+
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                names = []
+                with open_on_executor(path) as file:
+                    if file.size() > _EMPTY:
+                        names = [n for n in zipfile.ZipFile(file).namelist() if n.lower().endswith(".csv")]
+                yield pa.RecordBatch.from_pydict({"path": pa.array([path] * len(names), pa.string()), "member": pa.array(names, pa.string())})
+
+    return file_names(spark, folder, glob).mapInArrow(members, "path string, member string")
+
+
+def read_member(file, columns: Sequence[str], where: str) -> Iterator[pa.RecordBatch]:
+    """The wanted columns of an unpacked CSV stream as text; empty fields are NULL.
+
+    ``file`` gives a new stream of the member each time it is called.
+    """
+    import pyarrow.csv as pacsv
+
+    blocks = pacsv.ReadOptions(block_size=BLOCK)
+    parsing = pacsv.ParseOptions(newlines_in_values=True)
+    with file() as stream:
+        names = pacsv.open_csv(stream, blocks, parsing).schema.names
+    missing = [c for c in columns if c not in names]
+    doubled = sorted({c for c in columns if names.count(c) > 1})
+    if missing or doubled:
+        raise ValueError(f"{where}: header missing {missing}, doubled {doubled}")
+    converting = pacsv.ConvertOptions(
+        column_types={n: pa.string() for n in names}, include_columns=list(columns), strings_can_be_null=True, null_values=[""], quoted_strings_can_be_null=False
+    )
+    with file() as stream:
+        yield from pacsv.open_csv(stream, blocks, parsing, converting)
+
+
+def read_zipped_csv(spark: SparkSession, folder: str, columns: Sequence[str], glob: str = "*.zip") -> DataFrame:
     """All data lines of the ``.csv`` members of the archives under ``folder``.
 
     Every column is text; empty fields are NULL. A member whose header lacks a
     needed column, or names one twice, fails the job.
     """
     cols = list(columns)
-    schema = ", ".join(f"`{c}` string" for c in cols)
 
-    def explode_archives(batches):
-        import io
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zipfile
 
-        import pyarrow as pa
-        import pyarrow.csv as pacsv
-
-        out_schema = pa.schema([(c, pa.string()) for c in cols])
-
-        def parse_member(data: bytes) -> pa.Table:
-            if data.startswith(b"\xef\xbb\xbf"):
-                data = data[3:]
-            names = pacsv.open_csv(io.BytesIO(data)).schema.names
-            return pacsv.read_csv(
-                io.BytesIO(data),
-                parse_options=pacsv.ParseOptions(newlines_in_values=True),
-                convert_options=pacsv.ConvertOptions(
-                    column_types={n: pa.string() for n in names},
-                    strings_can_be_null=True,
-                    null_values=[""],
-                    quoted_strings_can_be_null=False,
-                ),
-            )
-
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for member in sorted(zf.namelist()):
-                        if not member.lower().endswith(".csv"):
-                            continue
-                        table = parse_member(zf.read(member))
-                        names = table.column_names
-                        missing = [c for c in cols if c not in names]
-                        doubled = sorted({c for c in cols if names.count(c) > 1})
-                        if missing or doubled:
-                            raise ValueError(
-                                f"{path}!{member}: header missing {missing}, doubled {doubled}"
-                            )
-                        picked = pa.table(
-                            [table.column(names.index(c)) for c in cols], schema=out_schema
-                        )
-                        yield from picked.to_batches(max_chunksize=65536)
-
-    archives = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
-    return archives.select("path", "content").mapInArrow(explode_archives, schema)
+            for path, member in zip(batch.column("path").to_pylist(), batch.column("member").to_pylist()):
+                with open_on_executor(path) as file, zipfile.ZipFile(file) as archive:
+                    yield from read_member(lambda: archive.open(member), cols, f"{path}!{member}")
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = list_members(spark, folder, glob).repartition(tasks, "path", "member")
+    return spread.mapInArrow(rows, ", ".join(f"`{c}` string" for c in cols))

@@ -79,8 +79,8 @@ def read_headed_csv(
     if not paths:
         raise FileNotFoundError(f"no CSV files under {folder}")
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        header = parse_header(storage.read_first_line(spark, p).decode(_python_codec(encoding)))
+    for p, line in zip(paths, storage.read_first_lines(spark, paths)):
+        header = parse_header(line.decode(_python_codec(encoding)))
         check_header(header, columns, p)
         by_header.setdefault(tuple(header), []).append(p)
     parts = []

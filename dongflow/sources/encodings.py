@@ -1,7 +1,7 @@
 """CSV files whose character encoding differs from file to file.
 
-Each file is classified on the executors: the first of UTF-8 with a BOM,
-UTF-8, CP949 and EUC-KR that decodes all of its bytes. Only the per-file
+Each file is classified on the executors, piece by piece: the first of UTF-8
+with a BOM, UTF-8, CP949 and EUC-KR that decodes all of its bytes. Only the per-file
 verdicts (one short row per file) reach the driver, which then scans each
 encoding's files with Spark's CSV reader in that charset. A file no encoding
 decodes fails the job.
@@ -9,13 +9,15 @@ decodes fails the job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import codecs
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dongflow.sources.csv_feeds import read_headed_csv
+from dongflow.sources.storage import file_names, open_on_executor
 
 # Encodings tried per file, in order (Python codec names).
 ENCODINGS = ("utf-8-sig", "utf-8", "cp949", "euc_kr")
@@ -25,32 +27,44 @@ ENCODINGS = ("utf-8-sig", "utf-8", "cp949", "euc_kr")
 JAVA_CHARSETS = {"utf-8-sig": "UTF-8", "utf-8": "UTF-8", "cp949": "MS949", "euc_kr": "EUC-KR"}
 
 
-def detect_encodings(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """One row per file: path and the first encoding that decodes it (NULL if none)."""
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("string")
-    def first_fitting(content):
-        def pick(b):
-            if b is None:
-                return None
-            b = bytes(b)
-            for enc in ("utf-8-sig", "utf-8", "cp949", "euc_kr"):
-                if enc == "utf-8-sig" and not b.startswith(b"\xef\xbb\xbf"):
-                    continue
-                try:
-                    b.decode(enc)
-                    return enc
-                except UnicodeDecodeError:
-                    continue
+def first_fitting(pieces: Iterable[bytes]) -> str | None:
+    """The first of :data:`ENCODINGS` that decodes all pieces of a file, None if none does."""
+    decoders = {encoding: codecs.getincrementaldecoder(encoding)() for encoding in ENCODINGS}
+
+    def feed(piece: bytes, final: bool = False) -> None:
+        for encoding, decoder in list(decoders.items()):
+            try:
+                decoder.decode(piece, final)
+            except UnicodeDecodeError:
+                del decoders[encoding]
+
+    start = b""
+    for piece in pieces:
+        start = (start + piece[:3])[:3]
+        feed(piece)
+        if not decoders:
             return None
+    feed(b"", final=True)
+    if start != codecs.BOM_UTF8:
+        decoders.pop("utf-8-sig", None)
+    return next(iter(decoders), None)
+
+
+def detect_encodings(spark: SparkSession, folder: str, glob: str = "*.csv", piece: int = 4 << 20) -> DataFrame:
+    """One row per file: path and the first encoding that decodes it (NULL if none).
+
+    Tasks hold ``piece`` bytes of a file at a time.
+    """
 
-        return content.map(pick)
+    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with open_on_executor(path) as file:
+                    found = first_fitting(iter(lambda: file.read(piece), b""))
+                yield pa.RecordBatch.from_pydict({"path": [path], "encoding": pa.array([found], pa.string())})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option(
-        "recursiveFileLookup", "true"
-    ).load(folder)
-    return files.select("path", first_fitting(F.col("content")).alias("encoding"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return file_names(spark, folder, glob).repartition(tasks, "path").mapInArrow(classify, "path string, encoding string")
 
 
 def read_mixed_encoding_csv(

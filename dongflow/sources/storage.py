@@ -8,7 +8,9 @@ path Spark can write (local, HDFS, object stores).
 
 from __future__ import annotations
 
+import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,6 +108,29 @@ def read_first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 20, ch
         stream.close()
 
 
+def read_first_lines(spark: SparkSession, paths: list[str]) -> list[bytes]:
+    """:func:`read_first_line` of many files, 32 at a time."""
+    with ThreadPoolExecutor(32) as pool:
+        return list(pool.map(lambda path: read_first_line(spark, path), paths))
+
+
+def file_names(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """``path`` of every file under ``folder`` that fits ``glob``, found without reading any."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    return files.select("path")
+
+
+def open_on_executor(path: str):
+    """Open a file for reading from within a task, as a seekable stream.
+
+    Works on the file systems that Arrow knows: local or mounted folders, HDFS, S3 and GCS.
+    """
+    from pyarrow import fs
+
+    system, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    return system.open_input_file(name)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     fs, p, _ = _fs_and_path(spark, path)
     out = fs.create(p, True)
