@@ -121,8 +121,9 @@ def learn_languages(docs: DataFrame, per_language: int = 2000, items: int = 50_0
     """Learn from documents with a ``lang``.
 
     Fitted on a sample of about ``per_language`` documents of each language, or all
-    where there are fewer. Of the words and of each n-gram length, the ``items`` most
-    frequent ones per language are kept, which bounds the model.
+    where there are fewer. Of the words and of each n-gram length, those are kept that
+    occur so often that no language has more than ``items`` of them. That bounds the model,
+    with the same least count for all languages, so none knows rarer words than another.
     """
     labelled = docs.select(docs["lang"], docs["text"]).where("lang IS NOT NULL AND text IS NOT NULL")
     documents = dict(labelled.groupBy("lang").count().collect())
@@ -139,9 +140,9 @@ def learn_languages(docs: DataFrame, per_language: int = 2000, items: int = 50_0
     every = checkpoint(every)
     spread = every.groupBy("lang", "kind", "n").agg(F.count("*").alias("size")).toPandas().sort_values("n", ascending=False)
     spread["so_far"] = spread.groupby(["lang", "kind"])["size"].cumsum()
-    least = spread[spread["so_far"] <= items].groupby(["lang", "kind"], as_index=False)["n"].min().rename(columns={"n": "least"})
-    bounds = docs.sparkSession.createDataFrame(least, "lang string, kind int, least bigint")
-    frequent = every.join(F.broadcast(bounds), ["lang", "kind"]).where("n >= least")  # a row per language and length
+    most = spread[spread["so_far"] > items].groupby("kind")["n"].max()  # counts up to these are too many in some language
+    too_rare = F.create_map(*[F.lit(int(x)) for pair in ((-1, 0), *most.items()) for x in pair])
+    frequent = every.where(F.col("n") > F.coalesce(F.try_element_at(too_rare, F.col("kind")), F.lit(0)))
     return BackoffModel(frequent.select("kind", "key", "lang", "n").toPandas(), documents)
 
 
