@@ -82,13 +82,23 @@ class Forest:
         return found
 
 
+def spill(width: int, least: float, share: float) -> float:
+    """How far from a plane vectors go to both sides.
+
+    Two vectors of cosine ``least`` differ along a random direction by about their distance
+    over the root of their ``width``; ``share`` of that is the overlap. Projections shrink
+    with the width as well, so wide vectors split like narrow ones.
+    """
+    return share * float(np.sqrt((2 - 2 * least) / width))
+
+
 def unit_vectors(vectors: pd.Series) -> np.ndarray:
     x = np.stack([np.asarray(v, "float64") for v in vectors])
     x /= np.abs(x).max(axis=1, keepdims=True)  # squares of very large or small numbers would not fit
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def split_coarse_leaves(placed: DataFrame, leaf_rows: int, overlap: float) -> DataFrame:
+def split_coarse_leaves(placed: DataFrame, leaf_rows: int, least: float, overlap: float) -> DataFrame:
     """``placed`` with the leaves of a tree of its own in place of each coarse leaf.
 
     Each tree is fitted on all vectors of its leaf. A coarse leaf has fewer than 16
@@ -98,7 +108,7 @@ def split_coarse_leaves(placed: DataFrame, leaf_rows: int, overlap: float) -> Da
 
     def split(rows: pd.DataFrame) -> pd.DataFrame:
         leaf, x = rows["leaf"].iloc[0], unit_vectors(rows["embedding"])
-        tree = Forest.fit(x, len(x), 1, leaf_rows, overlap, zlib.crc32(leaf.encode()))
+        tree = Forest.fit(x, len(x), 1, leaf_rows, spill(x.shape[1], least, overlap), zlib.crc32(leaf.encode()))
         return pd.DataFrame({"vec_id": rows["vec_id"], "finer": [[leaf + name for name in names] for names in tree.leaves(x)]})
 
     coarse = lambda name: F.endswith(name, F.lit(COARSE))
@@ -143,7 +153,7 @@ def near_duplicate_vectors(
     least: float = 0.93,
     n_trees: int = 6,
     leaf_rows: int = 400,
-    overlap: float = 0.03,
+    overlap: float = 0.64,
     sample_rows: int = 20_000,
     block_rows: int = 1000,
     seed: int = 11,
@@ -151,7 +161,7 @@ def near_duplicate_vectors(
     """Link vectors of equal ``label`` whose cosine is at least ``least``.
 
     Each tree of the forest splits the vectors again and again on random planes, and
-    vectors near a plane go to both sides. Vectors meet only inside leaves; each pair is
+    vectors near a plane go to both sides (``overlap``, see :func:`spill`). Vectors meet only inside leaves; each pair is
     checked there in double precision, so no link is wrong, and with several trees few
     are missed. The first planes are fitted on about ``sample_rows`` vectors; leaves that
     are still too large are split by planes fitted on their own vectors. A leaf of more than ``block_rows`` vectors, such as a crowd of near copies,
@@ -174,7 +184,7 @@ def near_duplicate_vectors(
     for width, n in usable.groupBy("width").count().collect():
         sample = usable.where(F.col("width") == width).select("embedding").sample(min(1.0, sample_rows / n), seed).toPandas()
         x = unit_vectors(sample["embedding"]) if len(sample) else np.empty((0, width))
-        forests[width] = Forest.fit(x, n, n_trees, leaf_rows, overlap, seed)
+        forests[width] = Forest.fit(x, n, n_trees, leaf_rows, spill(width, least, overlap), seed)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,7 +195,7 @@ def near_duplicate_vectors(
 
     placed = checkpoint(usable.mapInPandas(place, "vec_id bigint, embedding array<double>, leaves array<string>"))
     if not placed.where(F.exists("leaves", lambda name: F.endswith(name, F.lit(COARSE)))).isEmpty():
-        placed = checkpoint(split_coarse_leaves(placed, leaf_rows, overlap))
+        placed = checkpoint(split_coarse_leaves(placed, leaf_rows, least, overlap))
     members = placed.select("vec_id", F.explode("leaves").alias("leaf"))
     crowds = checkpoint(members.groupBy("leaf").count().where(F.col("count") > 1).select("leaf", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
