@@ -64,38 +64,66 @@ def _places(line: Column, phrase: str) -> Column:
     return F.when(F.contains(line, F.lit(f" {phrase} ")), found).otherwise(F.array().cast("array<int>"))
 
 
+def _telling_words(notices: list[tuple[str, str]], containment: float) -> list[set[str]]:
+    """Words without which a passage may as well hold the notice of another licence.
+
+    They are those that a similar notice of another label lacks.
+    """
+    sets = [(label, set(_words(text))) for label, text in notices]
+    close = lambda a, b: len(a & b) >= containment * len(a)
+    return [set().union(*[words - other for name, other in sets if name != label and close(words, other)]) for label, words in sets]
+
+
 def notices_in_blocks(blocks: DataFrame, notices: list[tuple[str, str]], containment: float) -> DataFrame:
     """Exact set-similarity join of blocks with notices: ``doc_id``, ``label``, ``contained``.
 
-    ``blocks`` has ``doc_id`` and ``tokens``, the distinct words of a block that occur in
-    any notice. A pair matches when the block holds at least ``containment`` of the
+    ``blocks`` has ``doc_id``, the ``words`` of a block and ``tokens``, its distinct words that
+    occur in any notice. A pair matches when the block holds at least ``containment`` of the
     notice's words. Words are ordered from rare to frequent over all blocks. A block
     that misses few enough words must hold one of the first few of the notice
     (prefix), have enough words (length), and have enough words left after the first
     that both share (position); only such pairs are compared in full.
+
+    The words must stand together, in a run of little more than the notice's length, which
+    leaves room for a mark on each line. Words that tell the notice from a similar one of
+    another licence must be among them.
     """
     counts = dict(blocks.select(F.explode("tokens").alias("t")).groupBy("t").count().collect())  # one row per notice word
-    sets = [(label, sorted(set(_words(text)), key=lambda t: (counts.get(t, 0), t))) for label, text in notices]
-    order = sorted({t for _, s in sets for t in s}, key=lambda t: (counts.get(t, 0), t))
+    telling = _telling_words(notices, containment)
+    sets = [
+        (label, sorted(set(_words(text)), key=lambda t: (counts.get(t, 0), t)), run_length(text), sorted(own))
+        for (label, text), own in zip(notices, telling)
+    ]
+    order = sorted({t for _, s, *_ in sets for t in s}, key=lambda t: (counts.get(t, 0), t))
     index = [
-        (t, at, label, needed, words)
-        for label, words in sets
+        (t, at, label, needed, words, run, own)
+        for label, words, run, own in sets
         for needed in [math.ceil(containment * len(words) - 1e-9)]
         for at, t in enumerate(words[: len(words) - needed + 1])
     ]
-    prefixes = blocks.sparkSession.createDataFrame(index, "token string, at int, label string, needed int, words array<string>")
+    prefixes = blocks.sparkSession.createDataFrame(index, "token string, at int, label string, needed int, notice array<string>, run int, own array<string>")
     ordered = blocks.withColumn("tokens", F.array_intersect(F.array(*map(F.lit, order)), "tokens"))
-    probes = ordered.select("doc_id", "tokens", F.posexplode("tokens").alias("place", "token"))
-    left = 1 + F.least(F.size("words") - F.col("at") - 1, F.size("tokens") - F.col("place") - 1)
-    shared = F.size(F.array_intersect("tokens", "words"))
+    probes = ordered.select("doc_id", "words", "tokens", F.posexplode("tokens").alias("place", "token"))
+    left = 1 + F.least(F.size("notice") - F.col("at") - 1, F.size("tokens") - F.col("place") - 1)
+    shared = F.size(F.array_intersect("tokens", "notice"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.slice("words", i, F.col("run")))
+    told = F.filter(runs, lambda run: F.size(F.array_except("own", run)) == 0)
+    together = F.array_max(F.transform(told, lambda run: F.size(F.array_intersect("notice", run))))
     return (
         probes.join(F.broadcast(prefixes), "token")  # a few rows per notice
         .where((F.size("tokens") >= F.col("needed")) & (left >= F.col("needed")))
         .where(shared >= F.col("needed"))
-        .select("doc_id", "label", (shared / F.size("words")).alias("contained"))
+        .select("doc_id", "label", "needed", "notice", together.alias("together"))
+        .where(F.col("together") >= F.col("needed"))
+        .select("doc_id", "label", (F.col("together") / F.size("notice")).alias("contained"))
     )
 
 
+def run_length(notice: str) -> int:
+    """Words among which a notice must stand."""
+    return len(_words(notice)) * 3 // 2 + 2
+
+
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
@@ -124,14 +152,14 @@ def scan_licenses(
     held = lambda words: F.array_intersect(words, F.array(*map(F.lit, known)).cast("array<string>"))
 
     def passages(words: Column) -> Column:
-        """The known words of each passage, if the whole text holds enough of any notice."""
+        """The words of each passage, if the whole text holds enough of any notice."""
         enough = lambda all_held: F.array(*[
             F.size(F.array_intersect(all_held, F.array(*map(F.lit, notice)))) >= math.ceil(containment * len(notice) - 1e-9) for notice in sets
         ])
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 2 * step - 1, F.lit(0)), F.lit(step))
         return F.when(
             F.array_contains(F.flatten(_bound(held(words), enough)), True),
-            F.transform(starts, lambda i: held(F.slice(words, i + 1, 3 * step))),
+            F.transform(starts, lambda i: F.slice(words, i + 1, 3 * step)),
         ).otherwise(F.array().cast("array<array<string>>"))
 
     def summary(line: Column) -> Column:
@@ -146,7 +174,7 @@ def scan_licenses(
     found = _bound(_line_of_words(F.col("text")), summary)
     rows = checkpoint(texts(docs).select("doc_id", F.inline(found)))
     similar = (
-        notices_in_blocks(rows.select("doc_id", F.explode("blocks").alias("tokens")), notices, containment)
+        notices_in_blocks(rows.select("doc_id", F.explode("blocks").alias("words")).withColumn("tokens", held(F.col("words"))), notices, containment)
         .groupBy("doc_id").agg(F.collect_set("label").alias("similar"), F.max("contained").alias("contained"))
     )
     places = F.flatten("found.at")

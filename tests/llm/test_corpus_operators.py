@@ -158,9 +158,13 @@ def test_license_phrases_and_notices(docs, texts):
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
         assert r.base_labels == ",".join(sorted({label for _, label in places}))
         # Brute force: every run of words, across lines, against every notice.
-        run = 2 * max(len(license_scan._words(n)) for _, n in license_scan.NOTICES)
-        runs = [set(words[i : i + run]) for i in range(max(1, len(words) - run + 1))]
-        similar = {label for label, n in license_scan.NOTICES for x in runs if len(set(license_scan._words(n)) & x) >= 0.9 * len(set(license_scan._words(n)))}
+        similar = set()
+        for label, notice in license_scan.NOTICES:
+            wanted, run = set(license_scan._words(notice)), license_scan.run_length(notice)
+            runs = [set(words[i : i + run]) for i in range(max(1, len(words)))]
+            others = [set(license_scan._words(n)) for other, n in license_scan.NOTICES if other != label]
+            own = set().union(*[wanted - o for o in others if len(wanted & o) >= 0.9 * len(wanted)])
+            similar |= {label for x in runs if own <= x and len(wanted & x) >= 0.9 * len(wanted)}
         assert r.labels == ",".join(sorted(similar | {label for _, label in places}))
 
 
@@ -177,10 +181,33 @@ def test_license_notices_wrapped_over_lines(spark, mark):
     # The words of a notice, but far apart.
     rows.append((len(rows), (" " + " ".join(WORDS * 10) + "\n").join(license_scan.NOTICES[7][1].split())))
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert all(label in found[k].labels.split(",") and found[k].score == 1 for k, label in expected.items())
+    assert {k: (found[k].labels, found[k].score) for k in expected} == {k: (label, 1) for k, label in expected.items()}
     assert (found[len(rows) - 1].labels, found[len(rows) - 1].score) == ("", 0)
 
 
+def test_scattered_words_are_no_license(spark):
+    # Made-up prose that holds all words of a notice, but no notice.
+    text = "The report was released on Monday. The museum said the MIT team holds a license to operate under the lake"
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, text), (2, "Nothing of the kind.")], "doc_id bigint, text string")).collect()
+    assert [(r.labels, r.score) for r in found] == [("", 0), ("", 0)]
+
+
+@pytest.mark.parametrize("width", [64, 768])
+def test_trees_part_vectors_of_any_width(width):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(19_000, width))
+    near = x[:1000] + rng.normal(size=(1000, width)) * 0.38  # cosine of about 0.935
+    x = np.concatenate([x, near])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    forest = embedding_dedup.Forest.fit(x, len(x), 6, 400, embedding_dedup.spill(width, 0.93, 0.64), 1)
+    leaves = [set(names) for names in forest.leaves(x)]
+    close = [i for i in range(1000) if x[i] @ x[19_000 + i] >= 0.93]
+    assert len(close) > 300
+    assert sum(not leaves[i].isdisjoint(leaves[19_000 + i]) for i in close) >= 0.95 * len(close)
+    sizes = collections.Counter(name for names in leaves for name in names)
+    assert sum(n * n for n in sizes.values()) < 0.5 * len(x) ** 2 and max(sizes.values()) < len(x) / 20
+
+
 def test_bpe_is_that_of_the_library(docs, texts, vocabulary):
     from tokenizers import Tokenizer
 
