@@ -115,8 +115,12 @@ def _starts(words: np.ndarray, hashes: np.ndarray, lang: str, length: int, frequ
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _count_stripes(lang: str, read: _Words, length: int, frequent: FrequentPhrases) -> pa.RecordBatch:
-    """The stripes of phrases of ``length - 1`` words in texts of one language."""
+def _count_stripes(lang: str, read: _Words, length: int, frequent: FrequentPhrases, bundles: int) -> pa.RecordBatch:
+    """The stripes of phrases of ``length - 1`` words in texts of one language.
+
+    Stripes that go the same way are bundled in one row. The words of a stripe are joined by
+    spaces, which takes half the room of a list.
+    """
     words, size = np.concatenate(read.texts), len(read.ids)
     vocabulary = pa.array(list(read.ids), pa.binary())
     hashes = _word_hashes(read.ids)
@@ -126,28 +130,32 @@ def _count_stripes(lang: str, read: _Words, length: int, frequent: FrequentPhras
     for i in range(length - 1):
         first = np.unique(first * size + words[starts + i], return_inverse=True)[1]
     entries, where, counts = np.unique(first * size + words[starts + length - 1], return_index=True, return_counts=True)
-    first, starts = first[where], starts[where]
+    first, starts, phrase = first[where], starts[where], phrase[where]
     last = words[starts + length - 1]
-    part = (hashes[last] % frequent.parts_of(phrase[where])).astype("int64")
-    order = np.lexsort((part, first))
-    first, last, part, starts, counts = first[order], last[order], part[order], starts[order], counts[order]
+    bundle = (_extend(phrase, hashes[last] % frequent.parts_of(phrase)) >> np.uint64(20)) % np.uint64(bundles)
+    order = np.lexsort((first, bundle))
+    first, last, bundle, starts, counts = first[order], last[order], bundle[order].astype("int64"), starts[order], counts[order]
 
-    new = np.flatnonzero(np.diff(first, prepend=-1) | np.diff(part, prepend=-1))
+    new = np.flatnonzero(np.diff(first, prepend=-1) | np.diff(bundle, prepend=-1))
     offsets = pa.array(np.append(new, len(first)), pa.int32())
     heads = [vocabulary.take(pa.array(words[starts[new] + i])) for i in range(length - 1)]
     prefix = pc.binary_join_element_wise(*heads, b" ") if heads else pa.array([b""] * len(new), pa.binary())
+    following = pc.binary_join(pa.ListArray.from_arrays(offsets, vocabulary.take(pa.array(last))), b" ")
+    stripes = pa.StructArray.from_arrays(
+        [prefix.cast(pa.string()), following.cast(pa.string()), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))], ["prefix", "next", "counts"]
+    )
+    rows = np.flatnonzero(np.diff(bundle[new], prepend=-1))
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array([lang] * len(new), pa.string()), prefix.cast(pa.string()), pa.array(part[new], pa.int32()),
-            pa.ListArray.from_arrays(offsets, vocabulary.take(pa.array(last)).cast(pa.string())), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
-        ],
-        ["lang", "prefix", "part", "next", "counts"],
+        [pa.array([lang] * len(rows), pa.string()), pa.array(bundle[new][rows], pa.int32()), pa.ListArray.from_arrays(pa.array(np.append(rows, len(new)), pa.int32()), stripes)],
+        ["lang", "bundle", "stripes"],
     )
 
 
 def extensions(documents: DataFrame, length: int, frequent: FrequentPhrases) -> DataFrame:
     """``lang``, ``prefix``, ``next`` and ``f`` of phrases of ``length`` words whose parts are frequent."""
 
+    bundles = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: defaultdict = defaultdict(_Words)
         size = 0
@@ -155,14 +163,15 @@ def extensions(documents: DataFrame, length: int, frequent: FrequentPhrases) ->
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
                 size += waiting[lang].add(text.as_py())
                 if size >= _CHUNK:
-                    yield from (_count_stripes(lang, read, length, frequent) for lang, read in waiting.items())
+                    yield from (_count_stripes(lang, read, length, frequent, bundles) for lang, read in waiting.items())
                     waiting.clear()
                     size = 0
-        yield from (_count_stripes(lang, read, length, frequent) for lang, read in waiting.items())
+        yield from (_count_stripes(lang, read, length, frequent, bundles) for lang, read in waiting.items())
 
-    stripes = documents.mapInArrow(count, "lang string, prefix string, part int, next array<string>, counts array<int>")
-    merged = stripes.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "counts")))
-    return merged.groupBy("lang", "prefix", "part", "next").agg(F.sum("counts").alias("f")).drop("part")
+    stripes = documents.mapInArrow(count, "lang string, bundle int, stripes array<struct<prefix: string, next: string, counts: array<int>>>")
+    spread = stripes.repartition("lang", "bundle").select("lang", "bundle", F.inline("stripes"))
+    merged = spread.select("lang", "bundle", "prefix", F.inline(F.arrays_zip(F.split("next", " ", -1).alias("next"), "counts")))
+    return merged.groupBy("lang", "bundle", "prefix", "next").agg(F.sum("counts").alias("f")).drop("bundle")
 
 
 def _summary(phrases: DataFrame, total: int, bitmap_bits: int) -> FrequentPhrases:
