@@ -169,9 +169,12 @@ def extensions(documents: DataFrame, length: int, frequent: FrequentPhrases) ->
         yield from (_count_stripes(lang, read, length, frequent, bundles) for lang, read in waiting.items())
 
     stripes = documents.mapInArrow(count, "lang string, bundle int, stripes array<struct<prefix: string, next: string, counts: array<int>>>")
-    spread = stripes.repartition("lang", "bundle").select("lang", "bundle", F.inline("stripes"))
-    merged = spread.select("lang", "bundle", "prefix", F.inline(F.arrays_zip(F.split("next", " ", -1).alias("next"), "counts")))
-    return merged.groupBy("lang", "bundle", "prefix", "next").agg(F.sum("counts").alias("f")).drop("bundle")
+
+    def entries(stripe: Column) -> Column:
+        return F.zip_with(F.split(stripe["next"], " ", -1), stripe["counts"], lambda word, n: F.struct(stripe["prefix"].alias("prefix"), word.alias("next"), n.alias("n")))
+
+    merged = stripes.repartition("lang", "bundle").select("lang", "bundle", F.inline(F.flatten(F.transform("stripes", entries))))
+    return merged.groupBy("lang", "bundle", "prefix", "next").agg(F.sum("n").alias("f")).drop("bundle")
 
 
 def _summary(phrases: DataFrame, total: int, bitmap_bits: int) -> FrequentPhrases:
