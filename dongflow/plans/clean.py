@@ -24,6 +24,9 @@ from dongflow.operators import first_by_order, unpivot_columns, unpivot_pairs
 # Boarding type value that marks alightings in the subway feed.
 ALIGHTING = "하차"
 
+# Boarding type value that marks boardings.
+BOARDING = "승차"
+
 # Subway hour slots and the raw column each is read from, in time order.
 SUBWAY_SLOTS = (
     [("00_06", "count_before_06")]
@@ -79,15 +82,20 @@ def clean_people(living_people: DataFrame, market_area: DataFrame) -> DataFrame:
     )
 
 
-def alighting_lines(subway_riders: DataFrame) -> DataFrame:
-    """Raw subway lines that the clean layer keeps: dated, named alightings."""
+def subway_lines(subway_riders: DataFrame, *boarding_types: str) -> DataFrame:
+    """Raw subway lines of the given types that have a date and a station name."""
     return subway_riders.where(
         iso_date("transport_date").isNotNull()
         & trim_spaces("station_name").isNotNull()
-        & (trim_spaces("boarding_type") == F.lit(ALIGHTING))
+        & trim_spaces("boarding_type").isin(*boarding_types)
     )
 
 
+def alighting_lines(subway_riders: DataFrame) -> DataFrame:
+    """Raw subway lines that the clean layer keeps: dated, named alightings."""
+    return subway_lines(subway_riders, ALIGHTING)
+
+
 def subway_slot_cells() -> list[tuple[str, Column]]:
     """(slot label, parsed count) for the 20 hour columns of a raw subway line."""
     return [(slot, lenient_long(col)) for slot, col in SUBWAY_SLOTS]

@@ -11,9 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dongflow.operators import label_position
 from dongflow.plans import evidence, marts, services, stations
 from dongflow.plans.layers import LAYER_TABLES, Layers
+from dongflow.plans.marts import METRICS
 from dongflow.plans.results import RESULT_TABLES, Results, labeled_evidence_from
 from dongflow.sources import runs, storage
 from dongflow.sources.feeds import Feeds
@@ -156,22 +159,22 @@ def evidence_export(spark: SparkSession, results_root: str, job_root: str) -> Da
         read[name] = read_result_csv(spark, path, schema)
     ev = labeled_evidence_from(read).cache()
     outputs = {
-        "labeled_evidence": ev.orderBy("question_no", "time_slot", "rank", "dong_code"),
-        "labeled_winners": evidence.labeled_winners(ev),
-        "time_slot_winners": evidence.time_slot_winners(ev),
-        "market_type_counts": evidence.market_type_counts(ev),
-        "question_top_answers": evidence.question_top_answers(ev),
+        "labeled_evidence": (ev, ["question_no", "time_slot", "rank", "dong_code"]),
+        "labeled_winners": (evidence.labeled_winners(ev), [label_position("high_metric", METRICS), "dong_code"]),
+        "time_slot_winners": (evidence.time_slot_winners(ev), ["time_slot"]),
+        "market_type_counts": (evidence.market_type_counts(ev), [F.desc("dong_count"), "market_type", "market_type_label"]),
+        "question_top_answers": (evidence.question_top_answers(ev), ["question_no"]),
     }
     run_id, run_dir = runs.start_run(spark, job_root)
     counts = []
-    for name, df in outputs.items():
-        write_single_csv(df, f"{run_dir}/{name}.csv")
+    for name, (df, order) in outputs.items():
+        write_single_csv(df, f"{run_dir}/{name}.csv", order)
         counts.append((name, _csv_rows(spark, f"{run_dir}/{name}.csv")))
     top10 = evidence.question_top10(ev)
     n_top10 = 0
     for qno in ("Q1", "Q2", "Q3", "Q4", "Q5"):
-        part = top10.where(top10.question_no == qno).orderBy("rank")
-        write_single_csv(part, f"{run_dir}/question_top10/{qno}.csv")
+        part = top10.where(top10.question_no == qno)
+        write_single_csv(part, f"{run_dir}/question_top10/{qno}.csv", ["rank"])
         n_top10 += _csv_rows(spark, f"{run_dir}/question_top10/{qno}.csv")
     counts.append(("question_top10", n_top10))
     mix = read["dong_service_sales_mix"]

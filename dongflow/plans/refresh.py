@@ -26,32 +26,38 @@ def staged_refresh(
     stages: Iterable[str] = STAGES,
     start_from: str | None = None,
 ) -> DataFrame:
-    """Run the enabled stages in order; returns one status row per stage.
+    """Run the enabled stages in order; writes and returns one status row per stage.
 
     The mapping stage writes the reply-based station mapping and the polygon
     disagreement audit; later stages use the published runs of earlier ones.
-    A failing stage is reported as ``failed`` and the remaining stages as
-    ``not_run``.
+    A failing stage is recorded as ``failed`` and the remaining stages as
+    ``not_run``, in a new run under ``<root>/status``; then its error is raised, so
+    that a scheduler sees the failure.
     """
     enabled = [s for s in STAGES if s in set(stages)]
     if start_from is not None:
         enabled = [s for s in enabled if STAGES.index(s) >= STAGES.index(start_from)]
     status: list[tuple[str, str, str]] = []
-    failed = False
+    failed = None
     for stage in STAGES:
         if stage not in enabled:
             status.append((stage, "skipped", ""))
             continue
-        if failed:
+        if failed is not None:
             status.append((stage, "not_run", ""))
             continue
         try:
             detail = _run_stage(spark, stage, feeds_folder, root)
             status.append((stage, "done", detail))
         except Exception as exc:  # the stage's error is reported, later stages do not run
-            failed = True
+            failed = exc
             status.append((stage, "failed", f"{type(exc).__name__}: {exc}"))
-    return spark.createDataFrame(status, "stage string, status string, detail string")
+    run_id, run_dir = runs.start_run(spark, f"{root}/status")
+    spark.createDataFrame(status, "stage string, status string, detail string").coalesce(1).write.parquet(run_dir)
+    runs.complete_run(spark, f"{root}/status", run_id)
+    if failed is not None:
+        raise RuntimeError(f"refresh stopped; status of each stage in {run_dir}") from failed
+    return spark.read.parquet(run_dir)
 
 
 def _run_stage(spark: SparkSession, stage: str, feeds_folder: str, root: str) -> str:

@@ -245,6 +245,16 @@ def age_stay_spend_mix(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.age_stay_spend_mix(L.feeds.living_people, L.feeds.market_sales, L.clean_market_area, L.market_dong_bridge)
 
 
+def weekday_weekend_sales_mix(spark: SparkSession, folder: str) -> DataFrame:
+    L = layers_for(spark, folder)
+    return comparisons.weekday_weekend_sales_mix(L.feeds.market_sales, L.market_dong_bridge)
+
+
+def dong_visitor_balance(spark: SparkSession, folder: str) -> DataFrame:
+    L = layers_for(spark, folder)
+    return comparisons.dong_visitor_balance(L.feeds.subway_riders, L.station_dong_bridge)
+
+
 # --- audits ---------------------------------------------------------------------
 
 

@@ -8,7 +8,9 @@ numbers that do not parse into NULL and NULL text into ``''``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -71,12 +73,12 @@ def read_result_csv(
 
 
 def write_single_csv(
-    df: DataFrame, path: str, order_by: list[str] | None = None, bom: bool = False
+    df: DataFrame, path: str, order_by: Sequence[str | Column] = (), bom: bool = False
 ) -> None:
     """Write a report-sized result as exactly one CSV file at ``path``.
 
     The rows go through one task (``coalesce(1)``), so use it only for
-    bounded report tables. With ``bom`` the file starts with a UTF-8
+    bounded report tables. That task sorts them by ``order_by``. With ``bom`` the file starts with a UTF-8
     byte-order mark (carried by the first header name).
     """
     spark = df.sparkSession

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from dongflow.plans import jobs
@@ -42,3 +43,33 @@ def test_unfinished_run_is_not_visible(spark):
 def test_export_fails_on_missing_results(spark):
     with pytest.raises(FileNotFoundError):
         jobs.evidence_export(spark, fresh_root(spark, "nothing"), fresh_root(spark, "export"))
+
+
+def test_single_file_is_sorted_by_its_task(spark):
+    from dongflow.sources.results_csv import write_single_csv
+
+    path = f"{fresh_root(spark, 'single')}/out.csv"
+    rows = spark.range(200, numPartitions=7).selectExpr("cast(id % 10 as int) AS a", "cast(id as int) AS b")
+    write_single_csv(rows.repartition(5), path, [F.desc("a"), "b"])
+    lines = storage.read_text_file(spark, path).splitlines()
+    expected = sorted(((i % 10, i) for i in range(200)), key=lambda r: (-r[0], r[1]))
+    assert lines == ["a,b", *[f"{a},{b}" for a, b in expected]]
+
+
+def test_failed_stage_is_recorded_and_raised(spark):
+    from dongflow.plans.refresh import staged_refresh
+
+    root = fresh_root(spark, "refresh")
+    with pytest.raises(RuntimeError, match="refresh stopped"):
+        staged_refresh(spark, f"{root}/no-feeds", root, stages=["mapping", "analysis", "export"])
+    status = spark.read.parquet(runs.latest_run(spark, f"{root}/status")).collect()
+    assert {r.stage: r.status for r in status} == {"mapping": "failed", "preparation": "skipped", "analysis": "not_run", "export": "not_run"}
+
+
+def test_refresh_resumes_from_a_stage(spark):
+    from dongflow.plans.refresh import staged_refresh
+
+    folder, root = data_dir("sf0.001"), fresh_root(spark, "resumed")
+    jobs.preprocess_marts(spark, folder, f"{root}/preparation")
+    status = {r.stage: r.status for r in staged_refresh(spark, folder, root, start_from="analysis").collect()}
+    assert status == {"mapping": "skipped", "preparation": "skipped", "analysis": "done", "export": "done"}
