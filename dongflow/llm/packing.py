@@ -79,16 +79,70 @@ def _fullest(room: int, sizes: list[int], left: list[int]) -> dict[int, int]:
     return chosen
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 2048, small: float = 0.125) -> list[Run]:
+def _best_configuration(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
+    """The pieces that are worth most together among those that fit one sequence, as counts by size."""
+    wanted = np.flatnonzero(worth > 1e-12)
+    held, gain, best = sizes[wanted], worth[wanted], np.zeros(capacity + 1)
+    added = np.full(capacity + 1, -1)
+    for room in range(int(held.min(initial=capacity + 1)), capacity + 1):
+        fits = held <= room
+        values = np.where(fits, gain + best[np.where(fits, room - held, 0)], 0.0)
+        i = int(values.argmax())
+        best[room] = best[room - 1]
+        if values[i] > best[room]:
+            best[room], added[room] = values[i], i
+    uses, room = np.zeros(len(sizes)), capacity
+    while room:
+        if added[room] < 0:
+            room -= 1
+        else:
+            uses[wanted[added[room]]] += 1
+            room -= int(held[added[room]])
+    return float(best[capacity]), uses
+
+
+def optimal_configurations(sizes: list[int], counts: list[int], capacity: int, excess: float = 0.0005) -> list[tuple[dict[int, int], float]]:
+    """How often to use which configuration so that the fewest sequences hold all pieces.
+
+    ``counts`` pieces of each of a few ``sizes`` are covered by at most as many different
+    configurations (pieces by index into ``sizes``), used a fractional number of times.
+    The linear program starts from sequences of one size each; the configuration that
+    its prices favour most comes in, until the total is within ``excess`` of the least.
+    """
+    size, number = np.array(sizes), len(sizes)
+    chosen = np.diag((capacity // size).astype(float))
+    for _ in range(100 * number):
+        inverse = np.linalg.inv(chosen)
+        times = np.maximum(inverse @ np.array(counts, float), 0.0)
+        value, uses = _best_configuration(size, inverse.sum(axis=0), capacity)
+        if value <= 1 + excess:
+            break
+        change = inverse @ uses
+        lasts = np.where(change > 1e-9, times / np.where(change > 1e-9, change, 1.0), np.inf)
+        chosen[:, int(lasts.argmin())] = uses
+    return [({int(i): int(column[i]) for i in np.flatnonzero(column)}, float(n)) for column, n in zip(chosen.T, times)]
+
+
+def plan_sequences(counts: dict[int, int], capacity: int, groups: tuple[int, ...] = (4, 8, 16, 64), small: float = 0.45) -> list[Run]:
     """Where the pieces of each length go, from the number of pieces of each length.
 
-    Linear grouping: lengths over ``small * capacity`` are sorted and dealt into up to
-    ``groups`` groups of equal cardinality, and each length is rounded up to the
-    largest of its group. For these few sizes, configurations are chosen that hold
-    the largest size left and fill the rest of the sequence best, and each is used as
-    often as the sizes last. Then actual lengths take the place of rounded ones, and
-    the small pieces go, longest first, where they leave the least room. The work
-    depends on ``capacity`` and ``groups``, not on the number of pieces.
+    Of the plans with each number of ``groups``, the one with the fewest sequences. Few groups
+    leave wide gaps that small pieces fill well; a corpus of mostly large pieces needs more.
+    """
+    plans = [_grouped_plan(counts, capacity, number, small) for number in groups]
+    return min(plans, key=lambda runs: max((r.sequence - (-r.count // r.each) for r in runs), default=0))
+
+
+def _grouped_plan(counts: dict[int, int], capacity: int, groups: int, small: float) -> list[Run]:
+    """A plan by linear grouping with up to ``groups`` groups of large pieces.
+
+    Lengths over ``small * capacity`` are sorted and dealt into groups of equal
+    cardinality, and each length is rounded up to the largest of its group. For these
+    few sizes the best configurations are found, and each is used as often as it goes in
+    whole. Then actual lengths take the place of rounded ones. The few large pieces that
+    fractions leave over are combined by their actual lengths, and the small pieces go,
+    longest first, where they leave the least room. The work depends on ``capacity``
+    and ``groups``, not on the number of pieces.
     """
     position, firsts = 0, {}
     for length in sorted(counts):
@@ -98,6 +152,26 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 2048, sm
     gaps: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]  # by room left: first sequence, how many
     sequences = 0
 
+    def use(members: list[list[list[int]]], uses: dict[int, int], times: int) -> None:
+        """Fill ``times`` sequences with the longest pieces left of each group that ``uses`` names."""
+        nonlocal sequences
+        slots = [i for i, n in uses.items() for _ in range(n)]
+        while times:  # stretches over which every slot gets pieces of one length
+            # A slot at the end of a length may need single pieces of the next.
+            stretch = min(times, *(max(1, members[i][0][1] // n) for i, n in uses.items()))
+            offset = 0
+            for i in slots:
+                length = members[i][0][0]
+                runs.append(Run(firsts[length], stretch, length, 1, sequences, offset))
+                firsts[length] += stretch
+                members[i][0][1] -= stretch
+                if not members[i][0][1]:
+                    members[i].pop(0)
+                offset += length
+            gaps[capacity - offset].append((sequences, stretch))
+            sequences += stretch
+            times -= stretch
+
     large = [[n, counts[n]] for n in sorted(counts, reverse=True) if n > small * capacity]
     per_group = max(1, -(-sum(c for _, c in large) // groups))
     members: list[list[list[int]]] = []
@@ -110,42 +184,25 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 2048, sm
             taken = min(room, count)
             members[-1].append([length, taken])
             count, room = count - taken, room - taken
-    sizes = [m[0][0] for m in members]
-    left = [sum(c for _, c in m) for m in members]
-
-    largest = 0
-    while largest < len(sizes):
-        if not left[largest]:
-            largest += 1
-            continue
-        left[largest] -= 1
-        uses = _fullest(capacity - sizes[largest], sizes[largest:], left[largest:])
-        left[largest] += 1
-        slots = [largest] + [largest + i for i, n in uses.items() for _ in range(n)]
-        need = {i: slots.count(i) for i in slots}
-        times = min(left[i] // n for i, n in need.items())
-        for i, n in need.items():
-            left[i] -= n * times
-        while times:  # stretches over which every slot gets pieces of one length
-            held, stretch = [], times
-            for i in slots:
-                members[i] = [m for m in members[i] if m[1]]
-            for i, n in need.items():
-                stretch = min(stretch, max(1, members[i][0][1] // n))
-            offset = 0
-            for i in slots:
-                # A slot at the end of a length may need single pieces of the next.
-                m = next(m for m in members[i] if m[1])
-                if m[1] < stretch:
-                    raise AssertionError("a stretch outlasts its pieces")
-                held.append((m[0], offset))
-                runs.append(Run(firsts[m[0]], stretch, m[0], 1, sequences, offset))
-                firsts[m[0]] += stretch
-                m[1] -= stretch
-                offset += m[0]
-            gaps[capacity - offset].append((sequences, stretch))
-            sequences += stretch
-            times -= stretch
+    if members:
+        left = [sum(c for _, c in m) for m in members]
+        for uses, times in optimal_configurations([m[0][0] for m in members], left, capacity):
+            whole = min(int(times + 1e-6), *(left[i] // n for i, n in uses.items()))
+            use(members, uses, whole)
+            for i, n in uses.items():
+                left[i] -= n * whole
+
+    over: dict[int, int] = {}
+    for length, count in (m for group in members for m in group):
+        over[length] = over.get(length, 0) + count
+    while over:
+        sizes = sorted(over, reverse=True)
+        left = [over[n] - (n == sizes[0]) for n in sizes]
+        uses = _fullest(capacity - sizes[0], sizes, left)
+        uses[0] = uses.get(0, 0) + 1
+        times = min(over[sizes[i]] // n for i, n in uses.items())
+        use([[[n, over[n]]] for n in sizes], uses, times)
+        over = {n: c for i, n in enumerate(sizes) if (c := over[n] - uses.get(i, 0) * times)}
 
     for length in sorted((n for n in counts if n <= small * capacity), reverse=True):
         count, gap = counts[length], length

@@ -238,25 +238,72 @@ def test_token_files_round_trip(spark, docs, texts, vocabulary):
 
 
 def test_packing_places_every_token_once(docs, texts, vocabulary):
+    from tokenizers import Tokenizer
+
+    library, expected = Tokenizer.from_file(vocabulary), []
+    for k, text in texts.items():
+        ids, end = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4"), 0
+        for piece, length in enumerate([(len(ids) - 1) % 128 + 1] + [128] * ((len(ids) - 1) // 128)):
+            expected.append((k, piece, end, length, zlib.crc32(ids[end:end + length].tobytes())))
+            end += length
     rows = packing.pack_documents(docs, vocabulary, capacity=128).collect()
+    assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == sorted(expected)
     places = collections.defaultdict(list)
     for r in rows:
         places[r.sequence_id].append((r.offset, r.length))
     for held in places.values():
         ends = list(itertools.accumulate(n for _, n in sorted(held)))
         assert [o for o, _ in sorted(held)] == [0, *ends[:-1]] and ends[-1] <= 128
-    assert {r.doc_id for r in rows} == set(texts)
     assert len(places) <= -(-sum(r.length for r in rows) // 128) * 1.1 + 1
 
 
-def test_packing_plan_is_close_to_the_bound():
-    rng = np.random.default_rng(0)
-    lengths = np.clip(rng.lognormal(6.5, 0.9, 20_000).astype(int), 1, 2048)
+def _held(runs):
+    """The lengths in each sequence of a packing plan, in order of their places."""
+    held = collections.defaultdict(list)
+    for r in runs:
+        for i in range(r.count):
+            held[r.sequence + i // r.each].append((r.offset + i % r.each * r.length, r.length))
+    return [sorted(places) for places in held.values()]
+
+
+@pytest.mark.parametrize("mean", [5.0, 6.5, 7.2])
+def test_packing_plan_is_close_to_the_bound(mean):
+    lengths = np.clip(np.random.default_rng(0).lognormal(mean, 0.9, 20_000).astype(int), 1, 2048)
     counts = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
-    runs = packing.plan_sequences(counts, 2048)
-    assert sum(r.count for r in runs) == len(lengths)
-    used = max(r.sequence + -(-r.count // r.each) for r in runs)
-    assert used <= 1.01 * lengths.sum() / 2048
+    held = _held(packing.plan_sequences(counts, 2048))
+    assert collections.Counter(n for places in held for _, n in places) == counts
+    assert all(o == sum(n for _, n in places[:i]) for places in held for i, (o, _) in enumerate(places))
+    assert all(sum(n for _, n in places) <= 2048 for places in held)
+    # A piece over half a sequence shares it with no other such piece.
+    least = max(lengths.sum() / 2048, (lengths > 1024).sum())
+    assert len(held) <= 1.01 * least
+
+
+def test_packing_plans_of_few_pieces_need_no_more_sequences_than_any_other():
+    rng = random.Random(5)
+
+    def fewest(pieces, rooms=()):
+        if not pieces:
+            return len(rooms)
+        first, rest = pieces[0], pieces[1:]
+        tries = [fewest(rest, (*rooms, 20 - first))]
+        tries += [fewest(rest, (*rooms[:i], room - first, *rooms[i + 1:])) for i, room in enumerate(rooms) if room >= first]
+        return min(tries)
+
+    extra = 0
+    for _ in range(30):
+        pieces = [rng.randint(1, 20) for _ in range(rng.randint(0, 7))]
+        held = _held(packing.plan_sequences(dict(collections.Counter(pieces)), 20))
+        assert sorted(n for places in held for _, n in places) == sorted(pieces)
+        extra += len(held) - fewest(tuple(pieces))
+    assert extra <= 1
+
+
+def test_configurations_reach_the_least_total():
+    # Two of 6 and one of 8 fill a sequence of 20; eight of each need 4 + 4 / 2 sequences.
+    found = packing.optimal_configurations([8, 6], [8, 8], 20)
+    assert sum(times for _, times in found) == pytest.approx(6.0)
+    assert all(sum([8, 6][i] * n for i, n in uses.items()) <= 20 for uses, _ in found)
 
 
 def test_languages_on_held_out_texts(spark, empty):
