@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dongflow.functions import (
+    hour_to_band,
     iso_date,
     lenient_double,
     lenient_long,
+    positive_ratio,
     quarter_from_code,
+    quarter_from_date,
     strict_compact_date,
     strip_ws,
     trim_spaces,
 )
+from dongflow.operators import unpivot_columns
 from dongflow.operators.collect import sorted_distinct_join
+from dongflow.plans import clean
 from dongflow.plans.clean import ALIGHTING, SALES_BAND_COLUMNS, SUBWAY_SLOTS
 
 # Raw columns each cleaning job reads, with the parse that can reject a value
@@ -307,3 +312,54 @@ def population_dong_coverage(
             for c in ("has_market", "has_station", "in_daily_mart", "in_quarter_mart")
         ],
     )
+
+
+def _signal_coverage(signal: str, sums: DataFrame, bridge: DataFrame, keys: list[str], mart: DataFrame) -> DataFrame:
+    """What of ``sums`` (rows and amount per quarter, band and ``keys``) has a dong, and what is in the mart."""
+    cells = mart.select("quarter_code", "time_slot", "dong_code", "dong_name").distinct()
+    held = bridge.select(*dict.fromkeys([*keys, "dong_code", "dong_name"])).join(cells, ["dong_code", "dong_name"])
+    held = held.select("quarter_code", "time_slot", *keys).distinct().withColumn("held", F.lit(True))
+    placed = bridge.select(*keys).distinct().withColumn("placed", F.lit(True))
+    marked = sums.join(placed, keys, "left").join(held, ["quarter_code", "time_slot", *keys], "left")
+    stages = {"delivered": F.lit(True), "placed": F.col("placed"), "mart": F.col("held")}
+    nothing = F.lit(0)
+    return marked.groupBy(F.lit(signal).alias("signal"), "quarter_code").agg(
+        *[F.sum(F.when(kept, F.col("rows")).otherwise(nothing)).alias(f"{stage}_rows") for stage, kept in stages.items()],
+        *[
+            F.sum(F.when(kept, F.coalesce(F.col("amount").cast("double"), nothing)).otherwise(nothing)).alias("in_mart" if stage == "mart" else stage)
+            for stage, kept in stages.items()
+        ],
+    )
+
+
+def mart_signal_coverage(
+    living_people: DataFrame, subway_riders: DataFrame, market_sales: DataFrame, market_bridge: DataFrame, station_bridge: DataFrame, mart: DataFrame
+) -> DataFrame:
+    """How much of the delivered population, alightings and sales the quarterly mart still holds.
+
+    Per signal and quarter: all cleaned rows, those that a bridge gives a dong, and those whose
+    quarter, band and dong (under one of its spellings) have a row in ``mart``. A row counts once
+    per stage however many dongs it has. Feeds are summed per place before they meet a bridge.
+    """
+    measures = [F.count("*").alias("rows"), F.sum("amount").alias("amount")]
+    people = clean.typed_people(living_people).select(
+        quarter_from_date("base_date").alias("quarter_code"), hour_to_band("time_slot").alias("time_slot"), "dong_code", F.col("living_population").alias("amount")
+    ).groupBy("quarter_code", "time_slot", "dong_code").agg(*measures)
+
+    slots = clean.subway_slot_cells()
+    lines = clean.alighting_lines(subway_riders).select(
+        quarter_from_date(iso_date("transport_date")).alias("quarter_code"), trim_spaces("station_name").alias("station_name"),
+        trim_spaces("line_name").alias("line_name"), *[count.alias(f"slot{i}") for i, (_, count) in enumerate(slots)],
+    )
+    stations = lines.groupBy("quarter_code", "station_name", "line_name").agg(F.count("*").alias("rows"), *[F.sum(f"slot{i}").alias(f"slot{i}") for i in range(len(slots))])
+    alighted = unpivot_columns(
+        stations, ["quarter_code", "station_name", "line_name", "rows"], [(slot, F.col(f"slot{i}")) for i, (slot, _) in enumerate(slots)], "slot", "amount"
+    ).withColumn("time_slot", hour_to_band("slot"))
+
+    sold = clean.clean_market_sales(market_sales).withColumn("amount", F.col("sales_amount")).groupBy("quarter_code", "time_slot", "market_code").agg(*measures)
+    parts = [
+        _signal_coverage("living_population", people, market_bridge, ["dong_code"], mart),
+        _signal_coverage("subway_inflow", alighted, station_bridge, ["station_name", "line_name"], mart),
+        _signal_coverage("sales_amount", sold, market_bridge, ["market_code"], mart),
+    ]
+    return reduce(DataFrame.unionByName, parts).withColumn("mart_share", positive_ratio(F.col("in_mart"), F.col("delivered")))

@@ -255,6 +255,17 @@ def dong_visitor_balance(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.dong_visitor_balance(L.feeds.subway_riders, L.station_dong_bridge)
 
 
+def market_type_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    R = results_for(spark, folder)
+    sold = services.service_sales(R.layers.clean_market_sales, R.layers.market_dong_bridge)
+    return comparisons.market_type_contrast(R.dong_market_type(), sold, R.mart)
+
+
+def day_norm_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    L = layers_for(spark, folder)
+    return comparisons.day_norm_deviation(L.clean_people, L.feeds.subway_riders, L.station_dong_bridge)
+
+
 # --- audits ---------------------------------------------------------------------
 
 
@@ -289,6 +300,14 @@ def market_multi_dong_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.market_multi_dong_audit(L.clean_market_area, L.clean_market_sales)
 
 
+def mart_signal_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    R = results_for(spark, folder)
+    L = R.layers
+    return audits.mart_signal_coverage(
+        L.feeds.living_people, L.feeds.subway_riders, L.feeds.market_sales, L.market_dong_bridge, L.station_dong_bridge, R.mart
+    )
+
+
 def population_dong_coverage(spark: SparkSession, folder: str) -> DataFrame:
     L = layers_for(spark, folder)
     return audits.population_dong_coverage(

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dongflow.plans import comparisons, evidence, jobs, quarantine
+from dongflow.plans import audits, comparisons, evidence, jobs, quarantine
 from dongflow.sources import runs
 from dongflow.sources.feeds import FEED_SCHEMAS
 
@@ -109,3 +109,48 @@ def test_no_inflow_without_a_stored_mapping(spark, tmp_path):
             assert not (tmp_path / "inflow").exists()
     found = jobs.inflow_from_stored_mapping(riders, mapping, inflow).where("subway_inflow IS NOT NULL").collect()
     assert [(r.dong_code, r.time_slot, r.subway_inflow) for r in found] == [("d", "06", 5)]
+
+
+def test_types_are_compared_by_shares_not_sizes(spark):
+    types = spark.createDataFrame([("a", "stay_type"), ("b", "stay_type"), ("c", "night_type"), ("e", "night_type")], "dong_code string, market_type string")
+    # d has no type, and e sells nothing.
+    sold = spark.createDataFrame([("a", "책", 1000), ("b", "책", 1), ("b", "술", 3), ("c", "술", 5), ("d", "빵", 9), ("e", "꽃", None)], "dong_code string, service_type string, sales_amount bigint")
+    mart = spark.createDataFrame([("a", "11_14", 4.0), ("a", "11_14", 8.0), ("a", "21_24", None), ("c", "21_24", 2.0)], "dong_code string, time_slot string, living_population double")
+    found = {(r.aspect, r.market_type, r.category): (r.dongs, r.share, r.overall_share, r.lift) for r in comparisons.market_type_contrast(types, sold, mart).collect()}
+    approx = pytest.approx
+    assert found == {
+        ("service_type", "stay_type", "책"): (2, approx(0.625), approx(1.25 / 3), approx(1.5)), ("service_type", "stay_type", "술"): (2, approx(0.375), approx(1.75 / 3), approx(1.125 / 1.75)),
+        ("service_type", "night_type", "책"): (1, 0.0, approx(1.25 / 3), 0.0), ("service_type", "night_type", "술"): (1, 1.0, approx(1.75 / 3), approx(3 / 1.75)),
+        ("time_slot", "stay_type", "11_14"): (1, 1.0, 0.5, 2.0), ("time_slot", "stay_type", "21_24"): (1, 0.0, 0.5, 0.0),
+        ("time_slot", "night_type", "11_14"): (1, 0.0, 0.5, 0.0), ("time_slot", "night_type", "21_24"): (1, 1.0, 0.5, 2.0),
+    }
+
+
+def test_a_day_delivered_twice_stands_out(spark):
+    # Three Thursdays of one quarter, the second delivered twice, and the first Thursday of the next.
+    days = [("2025-01-02", 10.0), ("2025-01-09", 10.0), ("2025-01-09", 10.0), ("2025-01-16", 8.0), ("2025-04-03", None)]
+    people = spark.createDataFrame(days, "base_date string, living_population double").select(F.col("base_date").cast("date"), F.lit("d").alias("dong_code"), "living_population")
+    line = {"transport_date": "2025-01-02", "line_name": "1호선", "station_name": " 역 ", "boarding_type": "하차", "count_before_06": "3", "count_08_09": "4", "count_after_24": "*"}
+    riders = _feed(spark, "subway_riders", line, line, {**line, "boarding_type": "승차"}, {**line, "station_name": "밖"})
+    bridge = spark.createDataFrame([("역", "1호선", "d", "동"), ("역", "1호선", "d", "다른 동")], "station_name string, line_name string, dong_code string, dong_name string")
+    found = {(r.signal, str(r.base_date)): (r.value, r.usual, r.days, r.ratio) for r in comparisons.day_norm_deviation(people, riders, bridge).collect()}
+    assert found == {
+        ("living_population", "2025-01-02"): (10.0, 10.0, 3, 1.0), ("living_population", "2025-01-09"): (20.0, 10.0, 3, 2.0),
+        ("living_population", "2025-01-16"): (8.0, 10.0, 3, 0.8), ("living_population", "2025-04-03"): (0.0, 0.0, 1, None), ("subway_inflow", "2025-01-02"): (14.0, 14.0, 1, 1.0),
+    }
+
+
+def test_coverage_counts_a_row_once_per_stage(spark):
+    market = spark.createDataFrame([("m", "a", "가"), ("m", "b", "나"), ("m", "a", "가동")], "market_code string, dong_code string, dong_name string")
+    station = spark.createDataFrame([("역", "1호선", "a", "가"), ("역", "1호선", "b", "나"), ("먼역", "1호선", "c", "다")], "station_name string, line_name string, dong_code string, dong_name string")
+    mart = spark.createDataFrame([("2025Q1", "a", "가", "06_11"), ("2025Q1", "b", "나", "06_11")], "quarter_code string, dong_code string, dong_name string, time_slot string")
+    person = {"base_date_id": "20250102", "hour_code": "7", "dong_code": "a", "total_living_population": "2.5"}
+    people = _feed(spark, "living_people", person, person, {**person, "hour_code": "12"}, {**person, "dong_code": "z"}, {**person, "total_living_population": "*"})
+    line = {"transport_date": "2025-01-02", "line_name": "1호선", "station_name": "역", "boarding_type": "하차", "count_before_06": "1", "count_08_09": "4"}
+    riders = _feed(spark, "subway_riders", line, {**line, "station_name": "먼역"}, {**line, "station_name": "밖"})
+    sales = _feed(spark, "market_sales", {"quarter_code_raw": "20251", "market_code": "m", "sales_amount_06_11": "7", "sales_amount_21_24": "1"}, {"quarter_code_raw": "20252", "market_code": "x"})
+    found = {(r.signal, r.quarter_code): tuple(r)[2:] for r in audits.mart_signal_coverage(people, riders, sales, market, station, mart).collect()}
+    assert found == {
+        ("living_population", "2025Q1"): (5, 4, 3, 10.0, 7.5, 5.0, 0.5), ("subway_inflow", "2025Q1"): (60, 40, 5, 15.0, 10.0, 4.0, pytest.approx(4 / 15)),
+        ("sales_amount", "2025Q1"): (6, 6, 1, 8.0, 8.0, 7.0, 0.875), ("sales_amount", "2025Q2"): (6, 0, 0, 0.0, 0.0, 0.0, None),
+    }
