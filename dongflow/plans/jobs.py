@@ -80,6 +80,16 @@ def store_station_mapping(feeds: Feeds, mapping_root: str) -> None:
     runs.complete_run(feeds.spark, mapping_root, run_id)
 
 
+def store_day_type_mart(layers: Layers, job_root: str) -> DataFrame:
+    """Write the mart of weekdays and weekends to a new run under ``job_root`` and return it as stored."""
+    spark = layers.feeds.spark
+    mart = marts.day_type_mart(layers.people_by_dong_time, layers.subway_by_dong_time, layers.feeds.market_sales, layers.market_dong_bridge)
+    run_id, run_dir = runs.start_run(spark, job_root)
+    mart.write.parquet(f"{run_dir}/day_type_mart")
+    runs.complete_run(spark, job_root, run_id)
+    return spark.read.parquet(f"{run_dir}/day_type_mart")
+
+
 def inflow_from_stored_mapping(subway_riders: DataFrame, mapping_root: str, job_root: str) -> DataFrame:
     """Prepare subway inflow per dong with the newest stored station mapping alone.
 

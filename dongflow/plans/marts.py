@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dongflow.functions import (
     hour_to_band,
     iso_date,
+    lenient_long,
     quarter_from_code,
     quarter_from_date,
     safe_divide,
@@ -26,6 +27,10 @@ from dongflow.operators import unpivot_columns, unpivot_pairs, zscore
 # Grain of the quarterly mart.
 MART_KEYS = ("quarter_code", "dong_code", "dong_name", "time_slot")
 
+# The two types of day, and the grain of the mart that compares them.
+WEEKDAY, WEEKEND = "weekday", "weekend"
+DAY_TYPE_KEYS = ["quarter_code", "dong_code", "dong_name", "day_type"]
+
 # The five metrics summarised per dong, in output order.
 METRICS = (
     "subway_inflow",
@@ -233,3 +238,40 @@ def analysis_mart_quarter(
         safe_divide(F.col("sales_amount"), F.col("living_population")).alias("consumption_index"),
         score.alias("conversion_score"),
     )
+
+
+def _day_type_means(sums: DataFrame, date: str, value: str) -> DataFrame:
+    """Mean of the hours from 6 to midnight per quarter, dong and type of day."""
+    day_type = F.when(F.dayofweek(date).isin(1, 7), WEEKEND).otherwise(WEEKDAY)
+    typed = sums.where(F.col("time_slot").isin([f"{hour:02d}" for hour in range(6, 24)])).withColumn("day_type", day_type)
+    return typed.groupBy(*DAY_TYPE_KEYS).agg(F.avg(value).cast("double").alias(value))
+
+
+def day_type_mart(people_agg: DataFrame, subway_agg: DataFrame, market_sales: DataFrame, market_bridge: DataFrame) -> DataFrame:
+    """Quarter x dong x weekday or weekend: mean inflow and population, sales a day, indices and score.
+
+    Sales are delivered as one sum per quarter for all weekdays and one for all weekend days, so
+    they are divided by the calendar days of that type, whether the other feeds cover them or
+    not. Holidays count as the day of the week they fall on.
+    """
+    amounts = {WEEKDAY: "weekday_sales_amount", WEEKEND: "weekend_sales_amount"}
+    per_market = clean.sales_lines(market_sales).groupBy(quarter_from_code("quarter_code_raw").alias("quarter_code"), "market_code").agg(
+        *[F.sum(lenient_long(name)).alias(name) for name in amounts.values()]
+    )
+    per_dong = per_market.join(market_bridge.select("market_code", "dong_code", "dong_name"), "market_code").groupBy("quarter_code", "dong_code", "dong_name").agg(
+        *[F.sum(name).alias(name) for name in amounts.values()]
+    )
+    sold = unpivot_columns(per_dong, ["quarter_code", "dong_code", "dong_name"], [(t, F.col(name)) for t, name in amounts.items()], "day_type", "sales_amount")
+
+    joined = _day_type_means(subway_agg, "transport_date", "subway_inflow").join(_day_type_means(people_agg, "base_date", "living_population"), DAY_TYPE_KEYS).join(sold, DAY_TYPE_KEYS)
+    first = F.make_date(F.substring("quarter_code", 1, 4).cast("int"), F.substring("quarter_code", 6, 1).cast("int") * 3 - 2, F.lit(1))
+    dates = F.sequence(first, F.date_sub(F.add_months(first, 3), 1))
+    days = F.size(F.filter(dates, lambda day: F.dayofweek(day).isin(1, 7) == (F.col("day_type") == WEEKEND)))
+    daily = joined.withColumn("sales_per_day", safe_divide(F.col("sales_amount"), days))
+    part = ["quarter_code", "day_type"]
+    return daily.select(
+        *DAY_TYPE_KEYS, "subway_inflow", "living_population", "sales_amount", "sales_per_day",
+        safe_divide(F.col("living_population"), F.col("subway_inflow")).alias("stay_index"),
+        safe_divide(F.col("sales_per_day"), F.col("living_population")).alias("consumption_index"),
+        (zscore("subway_inflow", part) + zscore("living_population", part) + zscore("sales_per_day", part)).alias("conversion_score"),
+    )

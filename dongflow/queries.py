@@ -77,6 +77,12 @@ def analysis_mart_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return layers_for(spark, folder).analysis_mart_quarter
 
 
+def day_type_mart(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import jobs
+
+    return jobs.store_day_type_mart(layers_for(spark, folder), _job_root(spark, "day_type_mart"))
+
+
 # --- station mapping ------------------------------------------------------------
 
 

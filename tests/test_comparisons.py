@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dongflow.plans import audits, comparisons, evidence, jobs, quarantine
+from dongflow.plans import audits, comparisons, evidence, jobs, marts, quarantine
 from dongflow.sources import runs
 from dongflow.sources.feeds import FEED_SCHEMAS
 
@@ -154,3 +154,17 @@ def test_coverage_counts_a_row_once_per_stage(spark):
         ("living_population", "2025Q1"): (5, 4, 3, 10.0, 7.5, 5.0, 0.5), ("subway_inflow", "2025Q1"): (60, 40, 5, 15.0, 10.0, 4.0, pytest.approx(4 / 15)),
         ("sales_amount", "2025Q1"): (6, 6, 1, 8.0, 8.0, 7.0, 0.875), ("sales_amount", "2025Q2"): (6, 0, 0, 0.0, 0.0, 0.0, None),
     }
+
+
+def test_sales_of_weekends_are_spread_over_their_calendar_days(spark):
+    bridge = spark.createDataFrame([("m", "d", "동")], "market_code string, dong_code string, dong_name string")
+    sales = _feed(spark, "market_sales", *[{"quarter_code_raw": "20251", "market_code": "m", "weekday_sales_amount": "320", "weekend_sales_amount": "130"}] * 2)
+    # A Friday, a Saturday and a Sunday; hours before 6 do not count.
+    rows = [("2025-01-03", "12", 4.0), ("2025-01-04", "06", 6.0), ("2025-01-05", "23", 10.0), ("2025-01-05", "05", 99.0), ("2025-01-05", "00_06", 99.0)]
+    sums = spark.createDataFrame(rows, "day string, time_slot string, value double").select(
+        F.col("day").cast("date").alias("day"), F.lit("2025Q1").alias("quarter_code"), F.lit("d").alias("dong_code"), F.lit("동").alias("dong_name"), "time_slot", "value"
+    )
+    people, inflow = (sums.withColumnsRenamed({"day": day, "value": value}) for day, value in (("base_date", "living_population"), ("transport_date", "subway_inflow")))
+    found = {r.day_type: (r.subway_inflow, r.living_population, r.sales_amount, r.sales_per_day, r.conversion_score) for r in marts.day_type_mart(people, inflow, sales, bridge).collect()}
+    # The first quarter of 2025 has 64 weekdays and 26 days of weekends.
+    assert found == {"weekday": (4.0, 4.0, 640, 10.0, 0.0), "weekend": (8.0, 8.0, 260, 10.0, 0.0)}
