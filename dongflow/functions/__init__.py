@@ -21,12 +21,13 @@ from dongflow.functions.timecodes import (
     quarter_from_date,
 )
 from dongflow.functions.ratios import comparable, positive_ratio, safe_divide
-from dongflow.functions.text import format_share, label_lookup
+from dongflow.functions.text import composed, format_share, label_lookup
 
 __all__ = [
     "BAND_EDGES",
     "BANDS",
     "comparable",
+    "composed",
     "format_share",
     "hour_to_band",
     "is_blank",

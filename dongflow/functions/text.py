@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def composed(name: str) -> Column:
+    """Column ``name`` in Unicode normal form C. Runs in Python: meant for few distinct names."""
+
+    @F.pandas_udf("string")
+    def nfc(names: pd.Series) -> pd.Series:
+        return names.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+    return nfc(name)
+
+
 def label_lookup(c: Column, labels: Mapping[str, str]) -> Column:
     """Map a code to its display label; unknown codes pass through unchanged."""
     pairs = []

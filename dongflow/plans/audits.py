@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dongflow.functions import (
+    composed,
     hour_to_band,
     iso_date,
     lenient_double,
@@ -232,14 +233,6 @@ def dong_name_mismatch_audit(subway_agg: DataFrame, market_bridge: DataFrame) ->
     ``'.'`` -> ``'·'``; the normalisation runs as a vectorised pandas UDF over
     the few distinct names only.
     """
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("string")
-    def nfc(s):
-        import unicodedata as ud
-
-        return s.map(lambda v: None if v is None else ud.normalize("NFC", v))
-
     pairs = subway_agg.groupBy("dong_code", "dong_name").agg(F.count(F.lit(1)).alias("rows"))
     names = market_bridge.select("dong_code", "dong_name").distinct()
     codes = names.select("dong_code").distinct()
@@ -249,10 +242,10 @@ def dong_name_mismatch_audit(subway_agg: DataFrame, market_bridge: DataFrame) ->
     )
     listed = names.groupBy("dong_code").agg(
         sorted_distinct_join(F.col("dong_name")).alias("market_names"),
-        F.collect_set(F.regexp_replace(strip_ws(nfc(F.col("dong_name"))), r"\.", "·")).alias("_norm"),
+        F.collect_set(F.regexp_replace(strip_ws(composed("dong_name")), r"\.", "·")).alias("_norm"),
     )
     out = candidates.join(listed, "dong_code", "inner")
-    norm_self = F.regexp_replace(strip_ws(nfc(F.col("dong_name"))), r"\.", "·")
+    norm_self = F.regexp_replace(strip_ws(composed("dong_name")), r"\.", "·")
     return out.select(
         "dong_code",
         "dong_name",

@@ -7,8 +7,8 @@ table is, per quarter, the newest committed load. So a load is all-or-nothing
 (an interrupted one has no marker and is never read), reloading a quarter is
 harmless, and earlier loads are never modified.
 
-:class:`MartRefresher` lands fact batches, works out which quarters they
-touch, recomputes the quarterly mart for those quarters only (z-scores depend
+:class:`MartRefresher` lands fact batches in folders by quarter, works out which
+quarters they touch, reads only those folders again, recomputes the quarterly mart for those quarters only (z-scores depend
 only on rows of the same quarter and band) and commits them as one load, so
 rows of touched quarters are inserted, updated or deleted and other quarters
 stay as they are.
@@ -27,9 +27,10 @@ from dongflow.functions import iso_date, quarter_from_code, quarter_from_date, s
 from dongflow.plans import clean
 from dongflow.plans.layers import Layers
 from dongflow.sources import runs, storage
-from dongflow.sources.feeds import Feeds
+from dongflow.sources.feeds import FEED_SCHEMAS, Feeds
 
 _COMMITTED = "_committed"
+_QUARTER = "landed_quarter"  # the partition column of landed facts
 
 
 class QuarterTable:
@@ -147,7 +148,7 @@ class MartRefresher:
             return
         run_id, run_dir = runs.start_run(self.spark, f"{self.root}/raw/batches")
         for feed, df in facts.items():
-            df.write.parquet(f"{run_dir}/{feed}")
+            df.withColumn(_QUARTER, FACT_QUARTER[feed]()).write.partitionBy(_QUARTER).parquet(f"{run_dir}/{feed}")
         storage.write_text_file(self.spark, f"{self.root}/raw/{_COMMITTED}/{batch_id}", run_dir)
 
     def touched_quarters(self, facts: Mapping[str, DataFrame]) -> list[str]:
@@ -158,19 +159,20 @@ class MartRefresher:
             qs.update(r.q for r in rows)
         return sorted(qs)
 
-    def landed_feed(self, feed: str) -> DataFrame:
+    def landed_feed(self, feed: str, quarters: Iterable[str]) -> DataFrame:
+        """All landed rows of ``quarters``; the files of other quarters are not read."""
+        schema = FEED_SCHEMAS[feed]
         dirs = [d for d in self._landed_batches().values() if storage.path_exists(self.spark, f"{d}/{feed}")]
         if not dirs:
-            return self.dimensions.spark.createDataFrame([], self.dimensions.table(feed).schema)
-        return reduce(DataFrame.unionByName, [self.spark.read.parquet(f"{d}/{feed}") for d in dirs])
+            return self.spark.createDataFrame([], schema)
+        landed = self.spark.read.schema(f"{schema}, {_QUARTER} string")
+        batches = [landed.parquet(f"{d}/{feed}").where(F.col(_QUARTER).isin(list(quarters))) for d in dirs]
+        return reduce(DataFrame.unionByName, batches).drop(_QUARTER)
 
     def refresh(self, quarters: Iterable[str]) -> list[str]:
-        """Recompute the mart for ``quarters`` from all landed rows and commit it."""
+        """Recompute the mart for ``quarters`` from all their landed rows and commit it."""
         quarters = sorted(set(quarters))
-        facts = {}
-        for feed in FACT_QUARTER:
-            landed = self.landed_feed(feed)
-            facts[feed] = landed.where(FACT_QUARTER[feed]().isin(quarters))
+        facts = {feed: self.landed_feed(feed, quarters) for feed in FACT_QUARTER}
         feeds = Feeds(
             self.spark,
             None,

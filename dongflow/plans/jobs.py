@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dongflow.operators import label_position
-from dongflow.plans import evidence, marts, services, stations
+from dongflow.plans import audits, evidence, marts, services, stations
 from dongflow.plans.layers import LAYER_TABLES, Layers
 from dongflow.plans.marts import METRICS
 from dongflow.plans.results import RESULT_TABLES, Results, labeled_evidence_from
@@ -80,6 +80,22 @@ def store_station_mapping(feeds: Feeds, mapping_root: str) -> None:
     runs.complete_run(feeds.spark, mapping_root, run_id)
 
 
+def repair_station_names(layers: Layers, job_root: str) -> DataFrame:
+    """Complete the station bridge with stations that ridership only spells differently.
+
+    Writes ``station_name_repair`` (every station without a dong and what became of it) and the
+    completed ``station_dong_bridge`` to a new run under ``job_root``; returns the first as stored.
+    """
+    spark, bridge = layers.feeds.spark, layers.station_dong_bridge
+    unmapped = audits.unmapped_inflow_audit(layers.clean_subway, bridge, layers.feeds.station_list)
+    run_id, run_dir = runs.start_run(spark, job_root)
+    stations.repaired_names(unmapped, bridge).write.parquet(f"{run_dir}/station_name_repair")
+    repairs = spark.read.parquet(f"{run_dir}/station_name_repair")
+    stations.completed_bridge(bridge, repairs).write.parquet(f"{run_dir}/station_dong_bridge")
+    runs.complete_run(spark, job_root, run_id)
+    return repairs
+
+
 def store_day_type_mart(layers: Layers, job_root: str) -> DataFrame:
     """Write the mart of weekdays and weekends to a new run under ``job_root`` and return it as stored."""
     spark = layers.feeds.spark

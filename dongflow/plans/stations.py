@@ -8,10 +8,10 @@ reply of a coordinate-to-region web service, or from the dong polygons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dongflow.functions import is_blank, lenient_double, strip_ws
+from dongflow.functions import composed, is_blank, lenient_double, strip_ws
 from dongflow.operators import fail_if_empty, first_by_order
 from dongflow.operators.spatial import points_in_polygons
 
@@ -21,6 +21,9 @@ REPLY_SOURCE = "kakao_coord2regioncode"
 # Source tag of mappings taken from the dong polygons.
 SHAPE_SOURCE = "shape"
 
+# Source tag of bridge rows for stations that ridership spells differently.
+SPELLING_SOURCE = "spelling"
+
 # Region type of the administrative dong in a geocoder reply.
 ADMIN_REGION = "H"
 
@@ -161,6 +164,37 @@ def completed_mapping(by_reply: DataFrame, by_shape: DataFrame) -> DataFrame:
     return by_reply.unionByName(by_shape.join(by_reply.select(*keys), keys, "left_anti"))
 
 
+def _bare_name(name: str) -> Column:
+    """A station name without white space and without a remark in brackets behind it."""
+    unspaced = F.regexp_replace(composed(name), r"(?U)[\s\x{1c}-\x{1f}]+", "")
+    return F.regexp_replace(unspaced, r"(?s)^([^(]+)\(.*$", "$1")
+
+
+def repaired_names(unmapped: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Stations of ridership without a dong, matched to mapped stations of the same line by bare name.
+
+    ``unmapped`` has one row per station and line with its ``passengers``. ``outcome`` is
+    ``repaired`` when all stations of that bare name lie in one dong, ``ambiguous`` when they lie
+    in several and ``unknown`` when there is none; only repaired rows name a station and its dong.
+    """
+    known = bridge.select("line_name", _bare_name("station_name").alias("bare"), "station_name", "dong_code", "dong_name")
+    known = known.groupBy("line_name", "bare").agg(
+        F.min(F.struct("station_name", "dong_code", "dong_name")).alias("least"), (F.min("dong_code") == F.max("dong_code")).alias("single")
+    )
+    single = lambda field: F.when(F.col("single"), F.col(f"least.{field}"))
+    outcome = F.when(F.col("single"), "repaired").when(F.col("single").isNull(), "unknown").otherwise("ambiguous")
+    return unmapped.withColumn("bare", _bare_name("station_name")).join(known, ["line_name", "bare"], "left").select(
+        "station_name", "line_name", outcome.alias("outcome"), single("station_name").alias("matched_name"),
+        single("dong_code").alias("dong_code"), single("dong_name").alias("dong_name"), "passengers",
+    )
+
+
+def completed_bridge(bridge: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The station bridge with a further row for every repaired station, under its ridership name."""
+    found = repairs.where("outcome = 'repaired'").withColumn("source", F.lit(SPELLING_SOURCE))
+    return bridge.unionByName(found.select(*bridge.columns))
+
+
 def station_dong_by_shape(
     station_list: DataFrame, dong_shapes: DataFrame, cell_size: float = 0.01
 ) -> DataFrame:

@@ -350,6 +350,13 @@ def inflow_from_stored_mapping(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.inflow_from_stored_mapping(feeds.subway_riders, f"{root}/mapping", f"{root}/inflow")
 
 
+def station_name_repair(spark: SparkSession, folder: str) -> DataFrame:
+    from dongflow.plans import jobs
+
+    repairs = jobs.repair_station_names(layers_for(spark, folder), _job_root(spark, "station_name_repair"))
+    return repairs.drop("dong_name")
+
+
 def analysis_results(spark: SparkSession, folder: str) -> DataFrame:
     from dongflow.plans import jobs
 

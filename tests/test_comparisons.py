@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dongflow.plans import audits, comparisons, evidence, jobs, marts, quarantine
+from dongflow.plans import audits, comparisons, evidence, jobs, marts, quarantine, statistics
+from dongflow.plans.incremental import MartRefresher
+from dongflow.plans.layers import Layers
 from dongflow.sources import runs
-from dongflow.sources.feeds import FEED_SCHEMAS
+from dongflow.sources.feeds import FEED_SCHEMAS, Feeds
 
 
 def _feed(spark, table, *rows):
@@ -168,3 +170,45 @@ def test_sales_of_weekends_are_spread_over_their_calendar_days(spark):
     found = {r.day_type: (r.subway_inflow, r.living_population, r.sales_amount, r.sales_per_day, r.conversion_score) for r in marts.day_type_mart(people, inflow, sales, bridge).collect()}
     # The first quarter of 2025 has 64 weekdays and 26 days of weekends.
     assert found == {"weekday": (4.0, 4.0, 640, 10.0, 0.0), "weekend": (8.0, 8.0, 260, 10.0, 0.0)}
+
+
+def test_repaired_stations_add_exactly_their_passengers(spark, tmp_path):
+    """Names and places are made up for the test."""
+    rider = lambda name, n, line="2": {"transport_date": "2025-01-02", "station_name": name, "line_name": line, "boarding_type": "하차", "count_06_07": str(n)}
+    riders = _feed(spark, "subway_riders", *[
+        rider("Mill", 1), rider("Mill (East)", 2), rider("Mill (East)", 4), rider("M ill(", 8), rider("Mill", 16, "3"), rider("(Mill)", 32),
+        rider("Quay(1)", 64), rider("Cafe\u0301", 128), rider("Dock(a)", 256),
+    ])
+    rows = [("Mill", "a"), ("Quay", "a"), ("Quay(2)", "b"), ("Caf\u00e9", "b"), ("Dock(z)", "c"), ("Dock (b)", "c")]
+    bridge = spark.createDataFrame([(n, "2", d, d.upper(), "shape") for n, d in rows], "station_name string, line_name string, dong_code string, dong_name string, source string")
+    layers = Layers(Feeds(spark, subway_riders=riders, station_list=_feed(spark, "station_list")), station_dong_bridge=bridge)
+    found = jobs.repair_station_names(layers, str(tmp_path))
+    assert {(r.station_name, r.line_name): (r.outcome, r.matched_name, r.dong_code, r.passengers) for r in found.collect()} == {
+        ("Mill (East)", "2"): ("repaired", "Mill", "a", 6), ("M ill(", "2"): ("repaired", "Mill", "a", 8), ("Mill", "3"): ("unknown", None, None, 16),
+        ("(Mill)", "2"): ("unknown", None, None, 32), ("Quay(1)", "2"): ("ambiguous", None, None, 64), ("Cafe\u0301", "2"): ("repaired", "Caf\u00e9", "b", 128),
+        ("Dock(a)", "2"): ("repaired", "Dock(z)", "c", 256),
+    }
+    completed = spark.read.parquet(f"{runs.latest_run(spark, str(tmp_path))}/station_dong_bridge")
+    assert bridge.exceptAll(completed).isEmpty() and completed.count() == len(rows) + 4
+    inflow = marts.subway_by_dong_time_from_raw(riders, completed).groupBy("dong_code", "dong_name").agg(F.sum("subway_inflow")).collect()
+    assert sorted(map(tuple, inflow)) == [("a", "A", 15), ("b", "B", 128), ("c", "C", 256)]
+
+
+def test_refresh_reads_only_touched_quarters(spark, tmp_path):
+    refresher = MartRefresher(spark, str(tmp_path), Feeds(spark))
+    sales = _feed(spark, "market_sales", *[{"quarter_code_raw": q, "market_code": m} for q, m in (("20244", "a"), ("20251", "b"), ("20251", "b"), (None, "c"))])
+    for batch in ("first", "second", "second"):
+        refresher.land(batch, {"market_sales": sales})
+    landed = refresher.landed_feed("market_sales", ["2025Q1"])
+    assert landed.columns == sales.columns and [r.market_code for r in landed.collect()] == ["b"] * 4
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(landed_quarter" in plan or "PartitionFilters: [isnotnull(landed_quarter" in plan
+    assert refresher.landed_feed("living_people", ["2025Q1"]).isEmpty()
+
+
+def test_dongs_of_like_profiles_share_a_cluster(spark):
+    level = {"a": 10, "b": 11, "c": 90_000, "d": 95_000}
+    rows = [("2025Q1", d, d.upper(), band, float(n), float(n), n) for d, n in level.items() for band in ("06_11", "17_21")]
+    mart = spark.createDataFrame(rows, "quarter_code string, dong_code string, dong_name string, time_slot string, subway_inflow double, living_population double, sales_amount bigint")
+    cluster = {r.dong_code: r.cluster for r in statistics.dong_profile_clusters(mart, k=2).collect()}
+    assert cluster["a"] == cluster["b"] != cluster["c"] == cluster["d"]
