@@ -98,22 +98,31 @@ def unit_vectors(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def split_coarse_leaves(placed: DataFrame, leaf_rows: int, least: float, overlap: float) -> DataFrame:
+def split_coarse_leaves(placed: DataFrame, leaf_rows: int, least: float, overlap: float, split_rows: int) -> DataFrame:
     """``placed`` with the leaves of a tree of its own in place of each coarse leaf.
 
-    Each tree is fitted on all vectors of its leaf. A coarse leaf has fewer than 16
-    vectors of the first sample, so it is a small part of the table, and a crowd of
-    copies in it is one too.
+    The vectors of a leaf are shared out in chunks of up to about ``split_rows``. The first
+    chunk also goes to the tasks of all others, so that each fits the same tree on it and then
+    places its own vectors. No task holds more than two chunks, however large the leaf. Leaves
+    of the new tree may be coarse in turn if one chunk is too small a part of the old leaf.
     """
 
     def split(rows: pd.DataFrame) -> pd.DataFrame:
-        leaf, x = rows["leaf"].iloc[0], unit_vectors(rows["embedding"])
-        tree = Forest.fit(x, len(x), 1, leaf_rows, spill(x.shape[1], least, overlap), zlib.crc32(leaf.encode()))
-        return pd.DataFrame({"vec_id": rows["vec_id"], "finer": [[leaf + name for name in names] for names in tree.leaves(x)]})
+        leaf, n, rows = rows["leaf"].iloc[0], rows["n"].iloc[0], rows.sort_values("vec_id")
+        x, first = unit_vectors(rows["embedding"]), (rows["chunk"] == 0).to_numpy()
+        fitted = x[first]
+        tree = Forest.fit(fitted, n, 1, leaf_rows, spill(x.shape[1], least, overlap), zlib.crc32(leaf.encode()))
+        own = (rows["chunk"] == rows["task"]).to_numpy()
+        return pd.DataFrame({"vec_id": rows["vec_id"][own], "finer": [[leaf + name for name in names] for names in tree.leaves(x[own])]})
 
     coarse = lambda name: F.endswith(name, F.lit(COARSE))
     members = placed.select("vec_id", "embedding", F.explode(F.filter("leaves", coarse)).alias("leaf"))
-    finer = members.groupBy("leaf").applyInPandas(split, "vec_id bigint, finer array<string>")
+    sizes = placed.select(F.explode(F.filter("leaves", coarse)).alias("leaf")).groupBy("leaf").agg(F.count("*").alias("n"))
+    chunks = F.ceil(F.col("n") / split_rows)
+    chunk = F.pmod(F.xxhash64("vec_id", "leaf"), chunks)
+    tasks = F.when(F.col("chunk") == 0, F.sequence(F.lit(0).cast("bigint"), chunks - 1)).otherwise(F.array("chunk"))
+    shared = members.join(sizes, "leaf").withColumn("chunk", chunk).withColumn("task", F.explode(tasks))
+    finer = shared.groupBy("leaf", "task").applyInPandas(split, "vec_id bigint, finer array<string>")
     finer = finer.groupBy("vec_id").agg(F.flatten(F.collect_list("finer")).alias("finer"))
     leaves = F.concat(F.filter("leaves", lambda name: ~coarse(name)), F.coalesce("finer", F.array().cast("array<string>")))
     return placed.join(finer, "vec_id", "left").select("vec_id", "embedding", leaves.alias("leaves"))
@@ -155,6 +164,7 @@ def near_duplicate_vectors(
     leaf_rows: int = 400,
     overlap: float = 0.64,
     sample_rows: int = 20_000,
+    split_rows: int = 20_000,
     block_rows: int = 1000,
     seed: int = 11,
 ) -> DataFrame:
@@ -164,7 +174,8 @@ def near_duplicate_vectors(
     vectors near a plane go to both sides (``overlap``, see :func:`spill`). Vectors meet only inside leaves; each pair is
     checked there in double precision, so no link is wrong, and with several trees few
     are missed. The first planes are fitted on about ``sample_rows`` vectors; leaves that
-    are still too large are split by planes fitted on their own vectors. A leaf of more than ``block_rows`` vectors, such as a crowd of near copies,
+    are still too large are split by planes fitted on about ``split_rows`` of their own, again
+    and again if need be. A leaf of more than ``block_rows`` vectors, such as a crowd of near copies,
     is compared in pairs of blocks by several tasks.
 
     Returns one row per ``vec_id``: ``n_links`` (other vectors linked directly),
@@ -174,6 +185,8 @@ def near_duplicate_vectors(
     that repeat a ``vec_id`` the greatest counts; rows without one are left out. Vectors
     of different lengths never link.
     """
+    if split_rows < 100:
+        raise ValueError("split_rows must be 100 or more: planes need some vectors to be fitted on")
     rows = vectors.select(vectors["vec_id"], vectors["label"], vectors["embedding"].cast("array<double>").alias("embedding")).where("vec_id IS NOT NULL")
     rows = rows.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.label", "v.embedding")
     fine = F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
@@ -194,8 +207,8 @@ def near_duplicate_vectors(
                 yield part[["vec_id", "embedding"]].assign(leaves=[[o + name for name in names] for o, names in zip(own, found)])
 
     placed = checkpoint(usable.mapInPandas(place, "vec_id bigint, embedding array<double>, leaves array<string>"))
-    if not placed.where(F.exists("leaves", lambda name: F.endswith(name, F.lit(COARSE)))).isEmpty():
-        placed = checkpoint(split_coarse_leaves(placed, leaf_rows, least, overlap))
+    while not placed.where(F.exists("leaves", lambda name: F.endswith(name, F.lit(COARSE)))).isEmpty():
+        placed = checkpoint(split_coarse_leaves(placed, leaf_rows, least, overlap, split_rows))
     members = placed.select("vec_id", F.explode("leaves").alias("leaf"))
     crowds = checkpoint(members.groupBy("leaf").count().where(F.col("count") > 1).select("leaf", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")

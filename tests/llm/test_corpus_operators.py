@@ -237,6 +237,14 @@ def test_token_files_round_trip(spark, docs, texts, vocabulary):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_token_files_hold_rows_without_an_id(spark, vocabulary):
+    rows = [(None, "river"), (2**60 + 1, "stone"), (None, "cloud"), (-4, None), (None, "river"), (0, "paper")]
+    table, folder = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), token_files.new_folder(spark)
+    found = token_files.read_token_files(token_files.write_token_files(table, folder, vocabulary), folder).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [-4, 0, 2**60 + 1, None, None, None]
+    assert [r.start for r in found] == [0, *itertools.accumulate(r.n_tokens for r in found)][:-1]
+
+
 def test_packing_places_every_token_once(docs, texts, vocabulary):
     from tokenizers import Tokenizer
 
@@ -362,15 +370,15 @@ def test_vector_links_and_groups(spark):
     assert np.mean([r.component_id == low[r.vec_id] and r.kept == (r.vec_id == low[r.vec_id]) for r in found]) >= 0.9
 
 
-@pytest.mark.parametrize("sample_rows", [100, 1])
-def test_vector_links_with_a_small_sample(spark, sample_rows):
+@pytest.mark.parametrize("sample_rows, split_rows", [(100, 20_000), (1, 20_000), (1, 1000)])
+def test_vector_links_with_a_small_sample(spark, sample_rows, split_rows):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(8000, 64))
     x = np.concatenate([x, x[0] + rng.normal(size=(600, 64)) * 0.25])
     table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
     crowd = x[8000:] / np.linalg.norm(x[8000:], axis=1, keepdims=True)
     links = (crowd @ crowd.T >= 0.93).sum() - len(crowd)
-    found = embedding_dedup.near_duplicate_vectors(table, n_trees=2, leaf_rows=20, sample_rows=sample_rows).where("vec_id >= 8000")
+    found = embedding_dedup.near_duplicate_vectors(table, n_trees=2, leaf_rows=20, sample_rows=sample_rows, split_rows=split_rows).where("vec_id >= 8000")
     assert found.agg(F.sum("n_links")).first()[0] >= 0.97 * links
 
 
