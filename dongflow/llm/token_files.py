@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dongflow.llm.encoding import text_encoder
 from dongflow.llm.shared import checkpoint, shared_dir, texts
 
-_PARTS = "part int, file string, n_docs bigint, n_tokens bigint, width int"
+_PARTS = "part int, file string, n_docs bigint, n_named bigint, n_tokens bigint, width int"
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0) -> DataFrame:
@@ -27,11 +27,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     every document and the end of the last, and ``.docs`` with the 64-bit ``doc_id``.
     ``end_id`` closes every document. A null text is an empty one.
 
-    The list has ``part``, ``file`` (without ending), ``n_docs``, ``n_tokens``, ``width``
+    The list has ``part``, ``file`` (without ending), ``n_docs``, ``n_named`` (how many of them,
+    from the first on, have a ``doc_id``), ``n_tokens``, ``width``
     (bytes of an id) and ``base``: the ids in all parts before, the running sum of the
     counts. A task that runs again writes files of its own, and the list names only
     those of the attempt that counted. Rows that repeat a ``doc_id`` stand side by
-    side; rows without one are left out, as the files have no place for them.
+    side; rows without one come last, with 0 in its place.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -41,7 +42,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         encoder, part = text_encoder(vocabulary), TaskContext.get().partitionId()
         kind = np.dtype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         file = f"{part:06d}-{uuid.uuid4().hex}"
-        n_docs = n_tokens = 0
+        n_docs = n_named = n_tokens = 0
         end = np.array([end_id], kind).tobytes()
         with store.open_output_stream(f"{root}/{file}.ids") as ids, store.open_output_stream(f"{root}/{file}.offsets") as offsets, store.open_output_stream(f"{root}/{file}.docs") as names:
             for batch in batches:
@@ -54,14 +55,16 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
                     n_tokens += len(found) + 1
                 offsets.write(starts.tobytes())
                 n_docs += len(batch)
+                n_named += int(batch["named"].sum())
             offsets.write(np.array([n_tokens], "<i8").tobytes())
-        yield pd.DataFrame({"part": [part], "file": [file], "n_docs": [n_docs], "n_tokens": [n_tokens], "width": [kind.itemsize]})
+        yield pd.DataFrame({"part": [part], "file": [file], "n_docs": [n_docs], "n_named": [n_named], "n_tokens": [n_tokens], "width": [kind.itemsize]})
 
     spark = docs.sparkSession
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    rows = texts(docs).where("doc_id IS NOT NULL")
-    files = checkpoint(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInPandas(write, _PARTS))
+    rows = texts(docs).select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text")
+    order = [F.desc("named"), F.asc("doc_id"), F.xxhash64("text").asc()]  # the text parts many rows without an id
+    files = checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(write, _PARTS))
     listed = files.orderBy("part").toPandas()  # one row per file
     listed["base"] = listed["n_tokens"].cumsum() - listed["n_tokens"]
     return spark.createDataFrame(listed, f"{_PARTS}, base bigint")
@@ -80,7 +83,7 @@ def _mapped(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Read written documents back: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    ``start`` counts the ids of all documents before. ``n_tokens`` includes the end id.
+    ``doc_id`` is null for documents written without one. ``start`` counts the ids of all documents before. ``n_tokens`` includes the end id.
     ``ids_crc32`` is the checksum of the ids as unsigned 32-bit integers.
     """
 
@@ -94,7 +97,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 for i in range(0, f.n_docs, 10_000):
                     some = offsets[i : i + 10_001]
                     sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(some, some[1:])]
-                    yield pd.DataFrame({"doc_id": names[i : i + 10_000], "start": f.base + some[:-1], "n_tokens": np.diff(some), "ids_crc32": sums})
+                    ids_of = pd.arrays.IntegerArray(np.array(names[i : i + 10_000], "int64"), np.arange(i, i + len(sums)) >= f.n_named)
+                    yield pd.DataFrame({"doc_id": ids_of, "start": f.base + some[:-1], "n_tokens": np.diff(some), "ids_crc32": sums})
 
     tasks = max(1, files.count())
     return files.repartition(tasks).mapInPandas(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
