@@ -382,6 +382,24 @@ def test_vector_links_with_a_small_sample(spark, sample_rows, split_rows):
     assert found.agg(F.sum("n_links")).first()[0] >= 0.97 * links
 
 
+def test_vectors_of_one_label_meet_once(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 16))
+    x[2000:] = x[:1000] + rng.normal(size=(1000, 16)) * 0.3
+    x = x.astype("float32")
+    unit = x.astype("float64") / np.linalg.norm(x.astype("float64"), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>, label int")
+    usable = table.select("vec_id", "embedding", F.lit("1/").alias("own"))
+    for block_rows, blocks in ((25_000, 1), (1100, 3)):
+        copies = embedding_dedup.meetings(usable, 0.93, 6, 25_000, 0.64, 20_000, 20_000, block_rows, 1)
+        assert copies.count() == blocks * len(x)
+        found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table, block_rows=block_rows).collect()}
+        assert [found[i].n_links for i in range(len(x))] == (linked.sum(axis=1) - 1).tolist()
+        low = _components(range(len(x)), zip(*(at.tolist() for at in np.nonzero(np.triu(linked, 1)))))
+        assert all(found[i].component_id == low[i] for i in range(len(x)))
+
+
 def test_empty_tables_give_empty_results(spark, empty, vocabulary):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
