@@ -101,6 +101,16 @@ def _python_codec(java_charset: str) -> str:
     return {"MS949": "cp949", "EUC-KR": "euc_kr"}.get(java_charset.upper(), "utf-8")
 
 
+def has_line_breaks(spark: SparkSession, folder: str) -> bool:
+    """Whether a quoted value in the CSV files of ``folder`` may hold a line break.
+
+    The line on which such a value begins has an odd number of quotes. All tasks share the
+    scan, however large a file is.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return bool(spark.read.text(folder).agg(F.bool_or(quotes % 2 == 1)).first()[0])
+
+
 def register_csv_table(
     spark: SparkSession, name: str, folder: str, schema: str, encoding: str = "UTF-8", line_breaks: bool = False
 ) -> DataFrame:
@@ -110,10 +120,12 @@ def register_csv_table(
     header line of every file is skipped, so SQL can scan the delivery by
     name (``SELECT ... FROM name``). The table is external: dropping or
     re-registering it never touches the files. With ``line_breaks``, quoted
-    values may hold line breaks, and a file is then read by a single task.
+    values may hold line breaks. If some do, each file is read by a single task;
+    otherwise large files are shared out among tasks.
     Returns a scan of the table.
     """
     struct = spark.createDataFrame([], schema).schema
+    line_breaks = line_breaks and has_line_breaks(spark, folder)
     options = {k: v for k, v in RAW_CSV_OPTIONS.items() if k != "mode"} | {"multiLine": str(line_breaks).lower()}
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(

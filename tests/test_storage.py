@@ -56,6 +56,24 @@ def test_registered_csv_table_reads_by_position_and_skips_headers(spark):
     assert spark.table("station_list").first().station_id == "0150"
 
 
+def test_large_csv_files_are_shared_out_unless_values_break_lines(spark):
+    from dongflow.sources.csv_feeds import register_csv_table
+
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        # Made-up deliveries of one file each; a value of the second holds a line break.
+        for value, tasks in (('"say ""x"", y"', 5), ('"say ""x""\ny"', 1)):
+            folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            with open(f"{folder}/a.csv", "w", encoding="utf-8") as f:
+                f.write("id,name\n" + "".join(f"{i},{value}\n" for i in range(6000)))
+            table = register_csv_table(spark, "raw_long", folder, "id string, name string", line_breaks=True)
+            assert table.count() == 6000 and table.select("name").distinct().count() == 1
+            assert (table.rdd.getNumPartitions() >= tasks) if tasks > 1 else table.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+
+
 def test_registering_an_undeclared_feed_fails(spark):
     import pytest
 
