@@ -7,7 +7,7 @@ table is, per quarter, the newest committed load. So a load is all-or-nothing
 (an interrupted one has no marker and is never read), reloading a quarter is
 harmless, and earlier loads are never modified.
 
-:class:`MartRefresher` lands fact batches in folders by quarter, works out which
+:class:`MartRefresher` lands fact batches in folders by quarter, takes from these folders which
 quarters they touch, reads only those folders again, recomputes the quarterly mart for those quarters only (z-scores depend
 only on rows of the same quarter and band) and commits them as one load, so
 rows of touched quarters are inserted, updated or deleted and other quarters
@@ -30,6 +30,7 @@ from dongflow.sources import runs, storage
 from dongflow.sources.feeds import FEED_SCHEMAS, Feeds
 
 _COMMITTED = "_committed"
+_REFRESHED = "_refreshed"
 _QUARTER = "landed_quarter"  # the partition column of landed facts
 
 
@@ -151,13 +152,14 @@ class MartRefresher:
             df.withColumn(_QUARTER, FACT_QUARTER[feed]()).write.partitionBy(_QUARTER).parquet(f"{run_dir}/{feed}")
         storage.write_text_file(self.spark, f"{self.root}/raw/{_COMMITTED}/{batch_id}", run_dir)
 
-    def touched_quarters(self, facts: Mapping[str, DataFrame]) -> list[str]:
-        """Quarters a batch of raw fact rows can change (a few values, collected)."""
-        qs = set()
-        for feed, df in facts.items():
-            rows = df.select(FACT_QUARTER[feed]().alias("q")).where("q is not null").distinct().collect()
-            qs.update(r.q for r in rows)
-        return sorted(qs)
+    def touched_quarters(self, batch_id: str) -> list[str]:
+        """Quarters that a landed batch can change, as its folders name them; no column is read."""
+        folder = self._landed_batches()[batch_id]
+        found = set()
+        for feed in storage.list_names(self.spark, folder):
+            landed = self.spark.read.schema(f"{FEED_SCHEMAS[feed]}, {_QUARTER} string").parquet(f"{folder}/{feed}")
+            found.update(r[0] for r in landed.select(_QUARTER).distinct().collect())
+        return sorted(found - {None})
 
     def landed_feed(self, feed: str, quarters: Iterable[str]) -> DataFrame:
         """All landed rows of ``quarters``; the files of other quarters are not read."""
@@ -186,6 +188,13 @@ class MartRefresher:
         return self.mart.load(mart, quarters)
 
     def apply_batch(self, batch_id: str, facts: Mapping[str, DataFrame]) -> list[str]:
-        """Land a batch and refresh the quarters it touches; safe to repeat after a stop."""
+        """Land a batch and refresh the quarters it touches; safe to repeat after a stop.
+
+        Each step is noted when it is done, so a repeated batch only does what a stop left open.
+        """
         self.land(batch_id, facts)
-        return self.refresh(self.touched_quarters(facts))
+        quarters = self.touched_quarters(batch_id)
+        if batch_id not in storage.list_names(self.spark, f"{self.root}/raw/{_REFRESHED}"):
+            self.refresh(quarters)
+            storage.write_text_file(self.spark, f"{self.root}/raw/{_REFRESHED}/{batch_id}", "")
+        return quarters

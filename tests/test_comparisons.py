@@ -206,6 +206,19 @@ def test_refresh_reads_only_touched_quarters(spark, tmp_path):
     assert refresher.landed_feed("living_people", ["2025Q1"]).isEmpty()
 
 
+def test_repeated_batches_do_only_what_a_stop_left_open(spark, tmp_path, monkeypatch):
+    refreshed = []
+    monkeypatch.setattr(MartRefresher, "refresh", lambda self, quarters: refreshed.append(quarters))
+    refresher = MartRefresher(spark, str(tmp_path), Feeds(spark))
+    sales = _feed(spark, "market_sales", *[{"quarter_code_raw": q, "market_code": "a"} for q in ("20244", "20251", None)])
+    people = _feed(spark, "living_people", {"base_date_id": "20250401"}, {"base_date_id": "none"})
+    refresher.land("first", {"market_sales": sales, "living_people": people})  # and then a stop
+    touched = ["2024Q4", "2025Q1", "2025Q2"]
+    for _ in range(2):
+        assert refresher.apply_batch("first", {"market_sales": sales, "living_people": people}) == touched
+    assert refreshed == [touched]
+
+
 def test_dongs_of_like_profiles_share_a_cluster(spark):
     level = {"a": 10, "b": 11, "c": 90_000, "d": 95_000}
     rows = [("2025Q1", d, d.upper(), band, float(n), float(n), n) for d, n in level.items() for band in ("06_11", "17_21")]
