@@ -60,8 +60,10 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder, into a new folder if need be."""
     fs, s, jvm = _fs_and_path(spark, src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise IOError(f"could not rename {src} to {dst}")
 
