@@ -118,8 +118,9 @@ def _starts(words: np.ndarray, hashes: np.ndarray, lang: str, length: int, frequ
 def _count_stripes(lang: str, read: _Words, length: int, frequent: FrequentPhrases, bundles: int) -> pa.RecordBatch:
     """The stripes of phrases of ``length - 1`` words in texts of one language.
 
-    Stripes that go the same way are bundled in one row. The words of a stripe are joined by
-    spaces, which takes half the room of a list.
+    Stripes that go the same way are bundled in one row, which holds the phrase, the next word
+    and the count of all their entries side by side. Phrases are joined by line ends, words by
+    spaces, which takes half the room of a list; a phrase repeated for each word compresses well.
     """
     words, size = np.concatenate(read.texts), len(read.ids)
     vocabulary = pa.array(list(read.ids), pa.binary())
@@ -136,18 +137,25 @@ def _count_stripes(lang: str, read: _Words, length: int, frequent: FrequentPhras
     order = np.lexsort((first, bundle))
     first, last, bundle, starts, counts = first[order], last[order], bundle[order].astype("int64"), starts[order], counts[order]
 
-    new = np.flatnonzero(np.diff(first, prepend=-1) | np.diff(bundle, prepend=-1))
-    offsets = pa.array(np.append(new, len(first)), pa.int32())
+    new = np.flatnonzero(np.diff(first, prepend=-1))
     heads = [vocabulary.take(pa.array(words[starts[new] + i])) for i in range(length - 1)]
     prefix = pc.binary_join_element_wise(*heads, b" ") if heads else pa.array([b""] * len(new), pa.binary())
-    following = pc.binary_join(pa.ListArray.from_arrays(offsets, vocabulary.take(pa.array(last))), b" ")
-    stripes = pa.StructArray.from_arrays(
-        [prefix.cast(pa.string()), following.cast(pa.string()), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))], ["prefix", "next", "counts"]
-    )
-    rows = np.flatnonzero(np.diff(bundle[new], prepend=-1))
+    stripe = np.repeat(np.arange(len(new)), np.diff(new, append=len(first)))
+    rows = np.flatnonzero(np.diff(bundle, prepend=-1))
+    offsets = pa.array(np.append(rows, len(first)), pa.int32())
+
+    def joined(entries: pa.Array, separator: bytes) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, entries), separator).cast(pa.string())
+
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(rows), pa.string()), pa.array(bundle[new][rows], pa.int32()), pa.ListArray.from_arrays(pa.array(np.append(rows, len(new)), pa.int32()), stripes)],
-        ["lang", "bundle", "stripes"],
+        [
+            pa.array([lang] * len(rows), pa.string()),
+            pa.array(bundle[rows], pa.int32()),
+            joined(prefix.take(pa.array(stripe)), b"\n"),
+            joined(vocabulary.take(pa.array(last)), b" "),
+            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
+        ],
+        ["lang", "bundle", "prefix", "next", "counts"],
     )
 
 
@@ -168,10 +176,9 @@ def extensions(documents: DataFrame, length: int, frequent: FrequentPhrases) ->
                     size = 0
         yield from (_count_stripes(lang, read, length, frequent, bundles) for lang, read in waiting.items())
 
-    stripes = documents.mapInArrow(count, "lang string, bundle int, stripes array<struct<prefix: string, next: string, counts: array<int>>>")
-    spread = stripes.repartition("lang", "bundle").select("lang", "bundle", F.inline("stripes"))
-    merged = spread.select("lang", "bundle", "prefix", F.inline(F.arrays_zip(F.split("next", " ", -1).alias("next"), "counts")))
-    return merged.groupBy("lang", "bundle", "prefix", "next").agg(F.sum("counts").alias("f")).drop("bundle")
+    stripes = documents.mapInArrow(count, "lang string, bundle int, prefix string, next string, counts array<int>").repartition("lang", "bundle")
+    entries = F.arrays_zip(F.split("prefix", "\n", -1).alias("prefix"), F.split("next", " ", -1).alias("next"), "counts")
+    return stripes.select("lang", "bundle", F.inline(entries)).groupBy("lang", "bundle", "prefix", "next").agg(F.sum("counts").alias("f")).drop("bundle")
 
 
 def _summary(phrases: DataFrame, total: int, bitmap_bits: int) -> FrequentPhrases:

@@ -155,6 +155,15 @@ def test_collocations_with_a_full_bitmap(docs, rows):
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_stripes_are_unpacked_straight_to_their_entries(docs, capsys):
+    """A row for each stripe on the way would add rows that grow with the tasks times the frequent phrases."""
+    frequent = collocations.FrequentPhrases(np.full(1, -1, "int64").view("uint64"), np.zeros(0, "uint64"), np.zeros(0, "uint64"))
+    found = collocations.extensions(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")), 2, frequent)
+    found.explain()
+    assert capsys.readouterr().out.count("Generate inline") == 1
+    assert found.where("lang = 'und' and prefix = 'alpha' and next = 'beta'").first().f == 3000
+
+
 def test_collocations_of_nothing(empty):
     assert collocations.collocations(empty).count() == 0
 
