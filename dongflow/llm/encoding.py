@@ -19,6 +19,13 @@ _PIECE = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 _RARE = ["\0", "  ", " \n", "\n ", "\n\n", *"\t\x0b\x0c\r", *_SPACE[6:]]
 
 
+def cut_at_spaces(text: str) -> list[str]:
+    """Pieces of a text that no token of a byte-level vocabulary reaches across; some may be empty."""
+    if any(c in text for c in _RARE):
+        return _PIECE.findall(text)
+    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")  # the same cuts, found faster
+
+
 class TextEncoder:
     """Token ids of whole texts, each distinct piece of text encoded once.
 
@@ -42,17 +49,11 @@ class TextEncoder:
             self._bytes[i] = len(token)
         self._remember, self._known = remember, {}
 
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        if any(c in text for c in _RARE):
-            return _PIECE.findall(text)
-        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")  # the same cuts, found faster
-
     def pieces(self, text: str) -> list[str]:
         if self._special is None or not self._special.search(text):
-            return self._cut(text)
+            return cut_at_spaces(text)
         parts = self._special.split(text)  # every second one is a special token
-        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self._cut(part))]
+        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else cut_at_spaces(part))]
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece. Words with a space in front are encoded as one text, which is faster."""

@@ -216,6 +216,32 @@ def test_bpe_is_that_of_the_library(docs, texts, vocabulary):
     assert found == {k: (library.encode(t or "", add_special_tokens=False).ids, t or "") for k, t in texts.items()}
 
 
+def test_new_words_are_merged_side_by_side(vocabulary, monkeypatch):
+    from tokenizers import Tokenizer
+
+    draw, steps, ranks = random.Random(7), [], bpe.Vocabulary.ranks
+    monkeypatch.setattr(bpe.Vocabulary, "ranks", lambda *pairs: steps.append(1) or ranks(*pairs))
+    made_up = {"".join(draw.choices("aaeinorst", k=draw.randint(1, 16))) for _ in range(8000)}
+    library = Tokenizer.from_file(vocabulary)
+    encoder = bpe.Encoder(bpe.Vocabulary(vocabulary))
+    assert encoder.encode([" ".join(made_up)])[0].tolist() == library.encode(" ".join(made_up), add_special_tokens=False).ids
+    assert len(steps) <= 1 + 2 * 16  # as many as the longest word needs, however many words there are
+
+
+@pytest.mark.parametrize("remember", [500, 800_000])
+def test_bpe_of_short_and_long_words_is_that_of_the_library(vocabulary, remember):
+    from tokenizers import Tokenizer
+
+    draw, library = random.Random(6), Tokenizer.from_file(vocabulary)
+    pieces = ["it's", "dogs'", "a", "B2", "½", "é", "中文", "_", ",", ".", "!!", "'ll", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "\0", "<|endoftext|>"]
+    made_up = ["".join(draw.choices(pieces, k=20)) for _ in range(3000)]
+    made_up += ["".join(draw.choices("aabcé", k=k)) for k in (*range(100, 140), 3000)] + ["a" * k for k in range(120, 135)] + ["-" * 1000, ""]
+    encoder = bpe.Encoder(bpe.Vocabulary(vocabulary), remember)
+    found = [ids for i in range(0, len(made_up), 100) for ids in encoder.encode(made_up[i : i + 100])]
+    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in made_up]
+    assert [encoder.vocabulary.decode(ids) for ids in found] == made_up
+
+
 def test_encoder_with_little_memory_is_that_of_the_library(vocabulary):
     draw = random.Random(5)
     pieces = ["it's", "dogs'", "a", "B2", "½", "é", "中文", "_", ",", ".", "!!", "'ll", " ", " ", "  ", "\n", "\t", "\u3000", "<|endoftext|>"]
